@@ -10,12 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matweave.operators.products import join_pairs, multiply, multiply_chain
+from pyspark.sql import Window
+
+from matweave.operators.products import (
+    distinct_count_sketch,
+    join_pairs,
+    key_counts,
+    multiply,
+    multiply_chain,
+    skew_join,
+    sum_cells,
+)
 from matweave.plans.entry_sql import ENTRIES, PRODUCT
 from matweave.plans.ingest import ingest_lines, read_entries, read_quarantine
-from matweave.session import fresh_dir
+from matweave.session import fresh_dir, path_exists, touch
 from matweave.sources.tables import coordinate_lines, matrix_entries
-from matweave.sources.text import read_coo, write_coo
+from matweave.sources.text import (
+    read_coo,
+    read_keyed,
+    read_positioned_coo,
+    write_coo,
+    write_keyed,
+    write_order_manifest,
+    write_ordered,
+)
 
 
 def product_from_lines(spark: SparkSession, lines: DataFrame, out: str, left: str = "M", right: str = "N") -> DataFrame:
@@ -90,6 +108,195 @@ def gram_of_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return gram.select(F.col("i").alias("j1"), F.col("j").alias("j2"), "v")
 
 
+
+def _numeric_nullable(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``i,j,v`` lines whose empty fields stand for null."""
+    parts = F.split(F.col("value"), ",", -1)
+
+    def field(n: int, kind: str):
+        f = F.get(parts, n)
+        return F.when(f != "", f.cast(kind))
+
+    raw = spark.read.text(path)
+    return raw.select(field(0, "bigint").alias("i"), field(1, "bigint").alias("j"), field(2, "double").alias("v"))
+
+
+def outer_product(a: DataFrame, b: DataFrame, a_id: str | None = "line_id", b_id: str | None = "line_id") -> DataFrame:
+    """``A . B`` plus ``(i, null, null)`` for each row of A with an unmatched entry
+    and ``(null, j, null)`` for each column of B with an unmatched entry.
+
+    Unmatched entries are found with anti-joins against the distinct keys of the
+    other side, so the product itself keeps its inner join.
+    """
+    cells = multiply(a, b, a_id, b_id)
+    b_rows = b.select(F.col("i").alias("bk")).distinct()
+    a_cols = a.select(F.col("j").alias("ak")).distinct()
+    spread_a = [a_id] if a_id else None
+    spread_b = [b_id] if b_id else None
+    a_alone = skew_join(a, b_rows, "j", "bk", "left_anti", spread_left=spread_a)
+    b_alone = skew_join(b, a_cols, "i", "ak", "left_anti", spread_left=spread_b)
+    null_long = F.lit(None).cast("bigint")
+    null_double = F.lit(None).cast("double")
+    rows = a_alone.select("i").distinct().select("i", null_long.alias("j"), null_double.alias("v"))
+    cols = b_alone.select("j").distinct().select(null_long.alias("i"), "j", null_double.alias("v"))
+    return cells.unionByName(rows).unionByName(cols)
+
+
+def matmul_outer_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outer-join product of M and N, written as ``i,j,v`` lines with empty nulls."""
+    m = matrix_entries(spark, base_dir, "M")
+    n = matrix_entries(spark, base_dir, "N")
+    out = fresh_dir(spark, "matmul_outer_numeric")
+    write_coo(outer_product(m, n), out)
+    return _numeric_nullable(spark, out)
+
+
+def _product_mn(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = matrix_entries(spark, base_dir, "M")
+    n = matrix_entries(spark, base_dir, "N")
+    return multiply(m, n, "line_id", "line_id")
+
+
+def sort_cells_text_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``M . N`` written in the order of its text key ``i,j`` with observed positions."""
+    out = fresh_dir(spark, "sort_cells_text_order")
+    key = F.concat(F.col("i").cast("string"), F.lit(","), F.col("j").cast("string"))
+    write_ordered(_product_mn(spark, base_dir), [key], out)
+    return read_positioned_coo(spark, out)
+
+
+def matmul_sorted_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``M . N`` written in ascending numeric ``(i, j)`` order as ordered text parts.
+
+    The parts are range-partitioned and sorted, and ``_ORDER`` lists them in read
+    order, which is the single-file view of the output without funnelling every
+    line through one task.  Returns each line with its observed position.
+    """
+    out = fresh_dir(spark, "matmul_sorted_export")
+    write_ordered(_product_mn(spark, base_dir), [F.col("i"), F.col("j")], out)
+    write_order_manifest(spark, out)
+    return read_positioned_coo(spark, out)
+
+
+STAGE_COMPLETE = "_STAGE_COMPLETE"
+
+
+def write_stage(pairs: DataFrame, stage: str, fmt: str = "parquet") -> None:
+    """Stage one of a two-pass product: store one term per pair, then mark complete."""
+    terms = pairs.select("i", "j", F.col("term").alias("v"))
+    if fmt == "parquet":
+        terms.write.mode("errorifexists").parquet(stage)
+    elif fmt == "text":
+        write_keyed(terms, stage)
+    else:
+        raise ValueError(f"unknown stage format {fmt!r}")
+    touch(pairs.sparkSession, f"{stage}/{STAGE_COMPLETE}")
+
+
+def read_stage(spark: SparkSession, stage: str, fmt: str = "parquet") -> DataFrame:
+    """Stored terms of a complete stage; fails if the stage is not marked complete."""
+    if not path_exists(spark, f"{stage}/{STAGE_COMPLETE}"):
+        raise RuntimeError(f"stage {stage} is not complete")
+    if fmt == "parquet":
+        return spark.read.parquet(stage)
+    return read_keyed(spark, stage)
+
+
+def two_pass_product(
+    spark: SparkSession, a: DataFrame, b: DataFrame, stage: str, out: str, fmt: str = "parquet"
+) -> DataFrame:
+    """``A . B`` in two stages through a caller-named stage folder.
+
+    Stage one writes every partial product; stage two reads only the complete
+    stage, sums per cell and writes ``i,j<TAB>v`` lines to ``out``.
+    """
+    write_stage(join_pairs(a, b, "line_id", "line_id"), stage, fmt)
+    summed = sum_cells(read_stage(spark, stage, fmt))
+    write_keyed(summed, out)
+    return read_keyed(spark, out)
+
+
+def matmul_two_pass_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``M . N`` with all partial products stored in a stage folder, then summed."""
+    root = fresh_dir(spark, "matmul_two_pass_staged")
+    m = matrix_entries(spark, base_dir, "M")
+    n = matrix_entries(spark, base_dir, "N")
+    return two_pass_product(spark, m, n, f"{root}/stage", f"{root}/product")
+
+
+def trace_of_square(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trace of ``G . G`` and the number of mirrored line pairs.
+
+    Lines are first reduced per coordinate to their sum and count (map-side), so
+    the mirror join sees one row per coordinate however many copies it has:
+    ``trace = sum s(i,k) * s(k,i)`` and ``pairs = sum c(i,k) * c(k,i)``.
+    """
+    g = matrix_entries(spark, base_dir, "G")
+    per_cell = g.groupBy("i", "j").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("c"))
+    a = per_cell.select(F.col("i").alias("ai"), F.col("j").alias("aj"), F.col("s").alias("as_"), F.col("c").alias("ac"))
+    b = per_cell.select(F.col("i").alias("bi"), F.col("j").alias("bj"), F.col("s").alias("bs"), F.col("c").alias("bc"))
+    mirrored = a.join(b, (F.col("ai") == F.col("bj")) & (F.col("aj") == F.col("bi")))
+    agg = mirrored.agg(
+        F.sum(F.col("as_") * F.col("bs")).alias("trace"), F.sum(F.col("ac") * F.col("bc")).alias("pairs")
+    )
+    return agg.select(
+        F.coalesce("trace", F.lit(0.0)).alias("trace"), F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs")
+    )
+
+
+def frobenius_norm_of_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frobenius norm of ``M . N`` with its number of cells and nonzero cells."""
+    cells = _product_mn(spark, base_dir)
+    agg = cells.agg(
+        F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"),
+        F.count(F.lit(1)).alias("cells"),
+        F.count(F.when(F.col("v") != 0.0, 1)).alias("nonzero_cells"),
+    )
+    return agg.select(F.coalesce("norm", F.lit(0.0)).alias("norm"), "cells", "nonzero_cells")
+
+
+TOP_PER_ROW = 10
+TOP_GLOBAL = 100
+
+
+def top_cells_per_row(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each row of ``M . N``, the ten cells with the largest values.
+
+    ``row_number() <= 10`` over a window lets Spark keep a partial top ten per
+    row before the shuffle (window group limit), so long rows never move whole.
+    """
+    cells = _product_mn(spark, base_dir).where(~F.isnan("v"))
+    w = Window.partitionBy("i").orderBy(F.desc("v"), F.asc("j"))
+    ranked = cells.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_PER_ROW)
+    return ranked.select("i", F.col("rank").cast("int"), "j", "v")
+
+
+def top_cells_global(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred cells of ``M . N`` with the largest absolute values.
+
+    ``orderBy(...).limit(100)`` runs as a per-partition top 100 and a final
+    merge of those candidates.
+    """
+    cells = _product_mn(spark, base_dir).where(~F.isnan("v"))
+    order = [F.desc(F.abs("v")), F.asc("i"), F.asc("j")]
+    top = cells.orderBy(*order).limit(TOP_GLOBAL)
+    w = Window.orderBy(*order)
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "i", "j", "v")
+
+
+def approx_product_cell_count(spark: SparkSession, base_dir: str, k: int = 1024) -> DataFrame:
+    """Estimated number of cells of ``M . N`` and the exact number of partial products.
+
+    Cells come from a bottom-k sketch per output column (exact for columns with
+    fewer than ``k`` rows); partial products from per-index entry counts.
+    """
+    m = matrix_entries(spark, base_dir, "M")
+    n = matrix_entries(spark, base_dir, "N")
+    estimate = distinct_count_sketch(m, n, k=k).agg(F.coalesce(F.sum("estimate"), F.lit(0.0)).alias("cells_estimate"))
+    terms = key_counts(m, n, "j", "i").agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("terms"))
+    return estimate.select("cells_estimate", terms.scalar().alias("terms"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 
 MATMUL_TEXT_SQL = PRODUCT + "\nSELECT i, j, v FROM prod"
@@ -138,3 +345,56 @@ FROM entries a JOIN entries b ON a.i = b.i
 WHERE a.matrix = 'M' AND b.matrix = 'M'
 GROUP BY a.j, b.j"""
 )
+
+MATMUL_OUTER_NUMERIC_SQL = (
+    PRODUCT
+    + """
+SELECT i, j, v FROM prod
+UNION ALL
+SELECT DISTINCT m.i, NULL, NULL FROM entries m
+WHERE m.matrix = 'M' AND NOT EXISTS (SELECT 1 FROM entries n WHERE n.matrix = 'N' AND n.i = m.j)
+UNION ALL
+SELECT DISTINCT NULL, n.j, NULL FROM entries n
+WHERE n.matrix = 'N' AND NOT EXISTS (SELECT 1 FROM entries m WHERE m.matrix = 'M' AND m.j = n.i)"""
+)
+
+SORT_CELLS_TEXT_ORDER_SQL = (
+    PRODUCT
+    + """
+SELECT row_number() OVER (ORDER BY CAST(i AS VARCHAR) || ',' || CAST(j AS VARCHAR)) AS pos, i, j, v FROM prod"""
+)
+
+MATMUL_SORTED_EXPORT_SQL = PRODUCT + "\nSELECT row_number() OVER (ORDER BY i, j) AS pos, i, j, v FROM prod"
+
+MATMUL_TWO_PASS_STAGED_SQL = MATMUL_TEXT_SQL
+
+TRACE_OF_SQUARE_SQL = (
+    ENTRIES
+    + """
+SELECT coalesce(sum(a.v * b.v), 0.0) AS trace, count(a.v) AS pairs
+FROM entries a JOIN entries b ON a.i = b.j AND a.j = b.i
+WHERE a.matrix = 'G' AND b.matrix = 'G'"""
+)
+
+FROBENIUS_NORM_OF_PRODUCT_SQL = (
+    PRODUCT
+    + """
+SELECT coalesce(sqrt(sum(v * v)), 0.0) AS norm, count(*) AS cells, count(*) FILTER (WHERE v <> 0) AS nonzero_cells
+FROM prod"""
+)
+
+TOP_CELLS_PER_ROW_SQL = (
+    PRODUCT
+    + """
+SELECT i, CAST(rank AS INTEGER) AS rank, j, v FROM (
+  SELECT i, j, v, row_number() OVER (PARTITION BY i ORDER BY v DESC, j ASC) AS rank
+  FROM prod WHERE NOT isnan(v))
+WHERE rank <= 10"""
+)
+
+TOP_CELLS_GLOBAL_SQL = (
+    PRODUCT
+    + """
+SELECT CAST(row_number() OVER (ORDER BY abs(v) DESC, i, j) AS INTEGER) AS rank, i, j, v
+FROM prod WHERE NOT isnan(v) ORDER BY abs(v) DESC, i, j LIMIT 100"""
+)

@@ -22,3 +22,42 @@ def test_matches_reference_sql(spark, check_sql, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:2], ids=[c[0].__name__ for c in CASES[:2]])
 def test_odd_tables(spark, check_sql, odd_dir, job, sql):
     check_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+MORE = [
+    (P.matmul_outer_numeric, P.MATMUL_OUTER_NUMERIC_SQL),
+    (P.sort_cells_text_order, P.SORT_CELLS_TEXT_ORDER_SQL),
+    (P.matmul_sorted_export, P.MATMUL_SORTED_EXPORT_SQL),
+    (P.matmul_two_pass_staged, P.MATMUL_TWO_PASS_STAGED_SQL),
+    (P.trace_of_square, P.TRACE_OF_SQUARE_SQL),
+    (P.top_cells_per_row, P.TOP_CELLS_PER_ROW_SQL),
+    (P.top_cells_global, P.TOP_CELLS_GLOBAL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_products_match_reference_sql(spark, check_sql, odd_dir, job, sql):
+    check_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("which", ["small", "mid"])
+def test_cell_count_estimate_within_two_percent(spark, small_dir, mid_dir, which):
+    base = small_dir if which == "small" else mid_dir
+    exact_cells = P.matmul_text(spark, base).count()
+    exact_terms = P.join_pairs_table(spark, base).count()
+    got = P.approx_product_cell_count(spark, base).collect()[0]
+    assert got.terms == exact_terms
+    assert abs(got.cells_estimate - exact_cells) <= 0.02 * exact_cells
+
+
+def test_frobenius_norm_counts(spark, odd_dir):
+    """Zero tests on float sums depend on summation order; allow near-zero cells."""
+    from conftest import duck
+
+    got = P.frobenius_norm_of_product(spark, odd_dir).collect()[0]
+    con = duck(odd_dir)
+    norm, cells, nonzero = con.execute(P.FROBENIUS_NORM_OF_PRODUCT_SQL).fetchone()
+    near_zero = con.execute(P.PRODUCT + " SELECT count(*) FROM prod WHERE abs(v) < 1e-9").fetchone()[0]
+    assert got.cells == cells
+    assert abs(got.nonzero_cells - nonzero) <= near_zero
+    assert (got.norm != got.norm and norm != norm) or abs(got.norm - norm) <= 1e-9 * norm
