@@ -69,6 +69,26 @@ def strict_fields(line: Column | str, separator: str = ",") -> dict[str, Column]
     }
 
 
+def strict_values(line: Column | str, separator: str = ",") -> tuple[dict[str, Column], Column]:
+    """Unmasked strict fields and the condition that the line is valid.
+
+    ``i``, ``j`` and ``v`` are each null unless that field parses; the line is
+    valid exactly when the returned condition holds.  Filtering on it and then
+    selecting the fields evaluates the parse once, where the masked form of
+    :func:`strict_fields` evaluates it in the filter and again in the projection.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    parts = F.split(line, separator, -1)
+    fields = {
+        "i": _as_long(_trimmed(F.get(parts, 0))),
+        "j": _as_long(_trimmed(F.get(parts, 1))),
+        "v": _as_double(_trimmed(F.get(parts, 2))),
+        "_n3": F.size(parts) >= 3,
+    }
+    ok = F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("v").isNotNull() & F.col("_n3")
+    return fields, ok
+
+
 def keyed_fields(line: Column | str) -> dict[str, Column]:
     """Parse ``i,j<TAB>v`` stage lines (commas and tabs both separate fields)."""
     return strict_fields(line, separator="[,\t]")

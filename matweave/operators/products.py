@@ -51,15 +51,16 @@ DEFAULT_POLICY = SkewPolicy()
 def key_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Per join key: rows on the left, rows on the right and pairs formed.
 
-    Columns ``k``, ``left_rows``, ``right_rows``, ``pairs``.  Counts are combined
-    map-side before the shuffle, so this costs one small shuffle per side.
+    Columns ``k``, ``left_rows``, ``right_rows``, ``pairs``.  Both sides' keys go
+    through one aggregation over their union, combined per task before a single
+    shuffle.
     """
-    lc = left.groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("left_rows"))
-    rc = right.groupBy(F.col(right_key).alias("k")).agg(F.count(F.lit(1)).alias("right_rows"))
-    both = lc.join(rc, "k", "full_outer")
-    ln = F.coalesce(F.col("left_rows"), F.lit(0))
-    rn = F.coalesce(F.col("right_rows"), F.lit(0))
-    return both.select("k", ln.alias("left_rows"), rn.alias("right_rows"), (ln * rn).alias("pairs"))
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    keys = left.select(F.col(left_key).alias("k"), one.alias("l"), zero.alias("r")).unionByName(
+        right.select(F.col(right_key).alias("k"), zero.alias("l"), one.alias("r"))
+    )
+    counted = keys.groupBy("k").agg(F.sum("l").alias("left_rows"), F.sum("r").alias("right_rows"))
+    return counted.withColumn("pairs", F.col("left_rows") * F.col("right_rows"))
 
 
 def _heavy_keys(counts: DataFrame, policy: SkewPolicy, split_right: bool) -> DataFrame:
@@ -114,11 +115,16 @@ def skew_join(
     name the columns hashed to pick a row's bucket; they should identify rows
     (a line id), so that many copies of one entry still spread out.
     """
+    cond = F.col(left_key) == F.col(right_key)
     if not policy.enabled:
-        cond = F.col(left_key) == F.col(right_key)
         return left.join(right, cond, how)
     split_right = how == "inner"
-    heavy = F.broadcast(_heavy_keys(key_counts(left, right, left_key, right_key), policy, split_right))
+    # At most max_hot_keys rows: safe to bring to the driver and broadcast.
+    heavy_df = _heavy_keys(key_counts(left, right, left_key, right_key), policy, split_right)
+    hot = heavy_df.collect()
+    if not hot:
+        return left.join(right, cond, how)
+    heavy = F.broadcast(left.sparkSession.createDataFrame(hot, heavy_df.schema))
     spread_left = spread_left or left.columns
     spread_right = spread_right or right.columns
 

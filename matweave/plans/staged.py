@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matweave.plans.entry_sql import KEYED
 from matweave.session import fresh_dir, path_exists
-from matweave.sources.tables import read_table, with_keyed_parse
+from matweave.sources.tables import keyed_entries, read_table, spread_scan, with_keyed_parse
 
 SUCCEEDED, FAILED, RUNNING = "SUCCEEDED", "FAILED", "RUNNING"
 
@@ -47,7 +47,8 @@ def read_keyed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = keyed_terms(spark, base_dir)
     out = fresh_dir(spark, "read_keyed_lines")
     parsed.where(~F.col("valid")).select("line_id", "path").write.parquet(f"{out}/quarantine")
-    return parsed.where("valid").select("line_id", "run_id", "attempt", "i", "j", "v")
+    lines = spread_scan(read_table(spark, base_dir, "keyed_lines"), "line_id")
+    return keyed_entries(lines, ("line_id", "run_id", "attempt"))
 
 
 def stage_run_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def resume_runs(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     )
     done = _existing_runs(spark, f"{out}/sums")
     todo = chosen.where(~F.col("run_id").isin(done)) if done else chosen
-    lines = keyed_terms(spark, base_dir).where("valid")
+    lines = keyed_entries(spread_scan(read_table(spark, base_dir, "keyed_lines"), "line_id"), ("run_id", "attempt"))
     used = lines.join(todo.withColumnRenamed("chosen", "attempt"), ["run_id", "attempt"], "left_semi")
     sums = used.groupBy("run_id", "i", "j").agg(F.sum("v").alias("v"))
     sums.write.mode("append").partitionBy("run_id").parquet(f"{out}/sums")

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matweave.functions.parsing import keyed_fields, lenient_fields, strict_fields
+from matweave.functions.parsing import keyed_fields, lenient_fields, strict_fields, strict_values
 
 #: Matrices whose coordinate lines carry numeric indices.
 NUMERIC_MATRICES = ("M", "N", "G")
@@ -25,6 +25,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan by ``key`` when it has fewer partitions than the
+    cluster's parallelism (a few large files can be read as a few splits only).
+
+    Text parsing is the costly, embarrassingly parallel step of most jobs; this
+    spreads it over every core.  Large inputs already have many splits and are
+    left alone.  Hash partitioning is deterministic, so retried tasks see the
+    same rows.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= want:
+        return df.repartition(want, key)
+    return df
+
+
 def coordinate_lines(
     spark: SparkSession, base_dir: str, matrices: Iterable[str] | None = None
 ) -> DataFrame:
@@ -32,7 +47,7 @@ def coordinate_lines(
     lines = read_table(spark, base_dir, "coo_lines")
     if matrices is not None:
         lines = lines.where(F.col("matrix").isin(list(matrices)))
-    return lines
+    return spread_scan(lines, "line_id")
 
 
 def with_strict_parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -51,10 +66,27 @@ def with_lenient_parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumns(lenient_fields(line_col))
 
 
-def strict_entries(lines: DataFrame, keep: Iterable[str] = ("line_id", "matrix")) -> DataFrame:
-    """Valid entries of ``lines``: the ``keep`` columns plus typed ``i``, ``j``, ``v``."""
-    parsed = with_strict_parse(lines)
-    return parsed.where("valid").select(*keep, "i", "j", "v")
+def strict_entries(
+    lines: DataFrame, keep: Iterable[str] = ("line_id", "matrix"), separator: str = ","
+) -> DataFrame:
+    """Valid entries of ``lines``: the ``keep`` columns plus typed ``i``, ``j``, ``v``.
+
+    The parse and the validity test are one generator expression that yields
+    the entry or nothing.  A filter on parsed columns would be pushed below the
+    projection (and below a repartition of the scan) and evaluate the parse
+    twice; the generator keeps it to one evaluation after the scan is spread.
+    """
+    keep = list(keep)
+    fields, _ = strict_values("line", separator)
+    ok = fields["i"].isNotNull() & fields["j"].isNotNull() & fields["v"].isNotNull() & fields["_n3"]
+    entry = F.struct(fields["i"].alias("i"), fields["j"].alias("j"), fields["v"].alias("v"))
+    parsed = lines.select(*keep, F.explode(F.when(ok, F.array(entry))).alias("_e"))
+    return parsed.select(*keep, "_e.i", "_e.j", "_e.v")
+
+
+def keyed_entries(lines: DataFrame, keep: Iterable[str] = ("line_id",)) -> DataFrame:
+    """Valid ``i,j<TAB>v`` lines (commas and tabs separate fields) as typed entries."""
+    return strict_entries(lines, keep, separator="[,\t]")
 
 
 def matrix_entries(
