@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matweave.plans.entry_sql import KEYED
 from matweave.session import fresh_dir, path_exists
-from matweave.sources.tables import keyed_entries, read_table, spread_scan, with_keyed_parse
+from matweave.sources.tables import keyed_entries, read_table, spread_scan, strict_rejects, with_keyed_parse
 
 SUCCEEDED, FAILED, RUNNING = "SUCCEEDED", "FAILED", "RUNNING"
 
@@ -44,10 +44,9 @@ def keyed_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_keyed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed terms of every valid stored line; invalid lines are quarantined."""
-    parsed = keyed_terms(spark, base_dir)
     out = fresh_dir(spark, "read_keyed_lines")
-    parsed.where(~F.col("valid")).select("line_id", "path").write.parquet(f"{out}/quarantine")
     lines = spread_scan(read_table(spark, base_dir, "keyed_lines"), "line_id")
+    strict_rejects(lines, ("line_id", "path"), separator="[,\t]").write.parquet(f"{out}/quarantine")
     return keyed_entries(lines, ("line_id", "run_id", "attempt"))
 
 

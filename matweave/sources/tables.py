@@ -84,6 +84,15 @@ def strict_entries(
     return parsed.select(*keep, "_e.i", "_e.j", "_e.v")
 
 
+def strict_rejects(lines: DataFrame, keep: Iterable[str], separator: str = ",") -> DataFrame:
+    """The ``keep`` columns of lines that fail the strict rule (one parse per line)."""
+    keep = list(keep)
+    fields, _ = strict_values("line", separator)
+    ok = fields["i"].isNotNull() & fields["j"].isNotNull() & fields["v"].isNotNull() & fields["_n3"]
+    row = F.struct(*[F.col(c) for c in keep])
+    return lines.select(F.explode(F.when(~ok, F.array(row))).alias("_r")).select(*[f"_r.{c}" for c in keep])
+
+
 def keyed_entries(lines: DataFrame, keep: Iterable[str] = ("line_id",)) -> DataFrame:
     """Valid ``i,j<TAB>v`` lines (commas and tabs separate fields) as typed entries."""
     return strict_entries(lines, keep, separator="[,\t]")
