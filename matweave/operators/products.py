@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matweave.functions.parsing import positive_zero
+from matweave.session import work_root
 
 
 @dataclass(frozen=True)
@@ -242,9 +243,12 @@ def multiply_chain(
     """``(A . B) . C``; the intermediate product is summed before the second join.
 
     Summing ``A . B`` per cell first keeps the second join proportional to the
-    cells of ``A . B`` rather than to the number of three-entry chains.
+    cells of ``A . B`` rather than to the number of three-entry chains.  The
+    intermediate product is checkpointed (to the session's checkpoint folder):
+    the second join reads it twice, once to measure its keys and once to join.
     """
-    ab = multiply(a, b, a_id, b_id, policy)
+    work_root(a.sparkSession)
+    ab = multiply(a, b, a_id, b_id, policy).checkpoint(eager=True)
     return multiply(ab, c, None, c_id, policy)
 
 

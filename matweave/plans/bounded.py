@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matweave.operators.bounded import Shape, bounded_product, prepare_operands, zero_cells
 from matweave.operators.products import multiply
 from matweave.plans.entry_sql import ENTRIES
-from matweave.session import fresh_dir
+from matweave.session import fresh_dir, work_root
 from matweave.sources.tables import coordinate_lines, strict_entries
 from matweave.sources.text import read_coo, write_coo
 
@@ -27,7 +27,10 @@ def bounded_operands(spark: SparkSession, base_dir: str, shape: Shape = SHAPE) -
     keep = ("line_id",) + LATEST_ORDER[:3]
     m = strict_entries(coordinate_lines(spark, base_dir, ["M"]), keep)
     n = strict_entries(coordinate_lines(spark, base_dir, ["N"]), keep)
-    return prepare_operands(m, n, shape, LATEST_ORDER)
+    mc, nc = prepare_operands(m, n, shape, LATEST_ORDER)
+    # Each operand is read several times (pairs, NaN cells, evaluated cells).
+    work_root(spark)
+    return mc.checkpoint(eager=True), nc.checkpoint(eager=True)
 
 
 def matmul_bounded_float32(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,13 @@ from matweave.operators import entries as E
 from matweave.operators.products import key_counts, skew_join
 from matweave.plans.entry_sql import ENTRIES
 from matweave.session import fresh_dir
-from matweave.sources.tables import NUMERIC_MATRICES, coordinate_lines, matrix_entries, strict_entries
+from matweave.sources.tables import (
+    NUMERIC_MATRICES,
+    coordinate_lines,
+    materialized_entries,
+    matrix_entries,
+    strict_entries,
+)
 from matweave.sources.text import read_coo, write_lines
 
 #: Shape used by the clipping job: 1000 rows by 5000 columns.
@@ -114,7 +120,8 @@ def approx_heavy_inner_indices(
     counts exact unless a heavy column is missed by the sample (a deviation of
     several standard errors).
     """
-    m = matrix_entries(spark, base_dir, "M").select("line_id", "j")
+    m = materialized_entries(spark, base_dir, ["M"], f"{fresh_dir(spark, 'heavy_inner')}/entries")["M"]
+    m = m.select("line_id", "j")
     total = m.count()
     if total == 0:
         return spark.createDataFrame([], "k bigint, count bigint")
@@ -138,8 +145,8 @@ def unmatched_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     Each side is anti-joined with the distinct keys of the other (one row per
     key after map-side de-duplication), with heavy keys split as in products.
     """
-    m = matrix_entries(spark, base_dir, "M")
-    n = matrix_entries(spark, base_dir, "N")
+    ops = materialized_entries(spark, base_dir, ["M", "N"], f"{fresh_dir(spark, 'unmatched_entries')}/entries")
+    m, n = ops["M"], ops["N"]
     n_rows = n.select(F.col("i").alias("nk")).distinct()
     m_cols = m.select(F.col("j").alias("mk")).distinct()
     m_alone = skew_join(m, n_rows, "j", "nk", "left_anti", spread_left=["line_id"])

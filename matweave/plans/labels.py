@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from matweave.functions.parsing import lenient_fields
 from matweave.operators.indexing import dense_ids
 from matweave.operators.products import multiply, skew_join
-from matweave.session import fresh_dir
+from matweave.session import fresh_dir, work_root
 from matweave.sources.tables import coordinate_lines
 from matweave.sources.text import write_coo
 
 
 def _labelled(spark: SparkSession, base_dir: str, matrix: str) -> DataFrame:
-    """Lenient fields of one labelled matrix: text ``i``, ``j``, double ``v``."""
+    """Lenient fields of one labelled matrix: text ``i``, ``j``, double ``v``.
+
+    Checkpointed, since the products read each operand several times.
+    """
     lines = coordinate_lines(spark, base_dir, [matrix])
-    return lines.select("line_id", *[c.alias(n) for n, c in lenient_fields("line").items()])
+    work_root(spark)
+    return lines.select("line_id", *[c.alias(n) for n, c in lenient_fields("line").items()]).checkpoint(eager=True)
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

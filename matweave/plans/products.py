@@ -24,7 +24,7 @@ from matweave.operators.products import (
 from matweave.plans.entry_sql import ENTRIES, PRODUCT
 from matweave.plans.ingest import ingest_lines, read_entries, read_quarantine
 from matweave.session import fresh_dir, path_exists, touch
-from matweave.sources.tables import coordinate_lines, matrix_entries
+from matweave.sources.tables import coordinate_lines, materialized_entries
 from matweave.sources.text import (
     read_coo,
     read_keyed,
@@ -50,6 +50,11 @@ def product_from_lines(spark: SparkSession, lines: DataFrame, out: str, left: st
     return read_coo(spark, f"{out}/product")
 
 
+def operands(spark: SparkSession, base_dir: str, job: str, matrices: list[str]) -> dict[str, DataFrame]:
+    """Typed entries of ``matrices``, parsed once into the job's work folder."""
+    return materialized_entries(spark, base_dir, matrices, f"{fresh_dir(spark, job)}/entries")
+
+
 def matmul_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship sparse product ``M . N`` from coordinate text lines.
 
@@ -72,23 +77,20 @@ def join_pairs_table(spark: SparkSession, base_dir: str) -> DataFrame:
     This is the stored stage of a two-pass product as a table:
     ``m_line_id, n_line_id, i, j, k, lv, rv, term``.
     """
-    m = matrix_entries(spark, base_dir, "M")
-    n = matrix_entries(spark, base_dir, "N")
-    pairs = join_pairs(m, n, "line_id", "line_id")
+    ops = operands(spark, base_dir, "join_pairs", ["M", "N"])
+    pairs = join_pairs(ops["M"], ops["N"], "line_id", "line_id")
     return pairs.select("m_line_id", "n_line_id", "i", "j", "k", "lv", "rv", "term")
 
 
 def chain_product_mng(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chain product ``(M . N) . G`` over the shared index space."""
-    m = matrix_entries(spark, base_dir, "M")
-    n = matrix_entries(spark, base_dir, "N")
-    g = matrix_entries(spark, base_dir, "G")
-    return multiply_chain(m, n, g, a_id="line_id", b_id="line_id", c_id="line_id")
+    ops = operands(spark, base_dir, "chain_product_mng", ["M", "N", "G"])
+    return multiply_chain(ops["M"], ops["N"], ops["G"], a_id="line_id", b_id="line_id", c_id="line_id")
 
 
 def matrix_square(spark: SparkSession, base_dir: str) -> DataFrame:
     """Self-product ``G . G``, written as ``i,j,v`` text lines."""
-    g = matrix_entries(spark, base_dir, "G")
+    g = operands(spark, base_dir, "matrix_square", ["G"])["G"]
     out = fresh_dir(spark, "matrix_square")
     write_coo(multiply(g, g, "line_id", "line_id"), out)
     return read_coo(spark, out)
@@ -96,13 +98,13 @@ def matrix_square(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def matrix_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Third power ``G . G . G``, summing the square per cell before the last join."""
-    g = matrix_entries(spark, base_dir, "G")
+    g = operands(spark, base_dir, "matrix_cube", ["G"])["G"]
     return multiply_chain(g, g, g, a_id="line_id", b_id="line_id", c_id="line_id")
 
 
 def gram_of_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column co-occurrence ``Mᵀ . M`` as ``(j1, j2, v)``."""
-    m = matrix_entries(spark, base_dir, "M")
+    m = operands(spark, base_dir, "gram_of_columns", ["M"])["M"]
     mt = m.select(F.col("j").alias("i"), F.col("i").alias("j"), "v", "line_id")
     gram = multiply(mt, m, "line_id", "line_id")
     return gram.select(F.col("i").alias("j1"), F.col("j").alias("j2"), "v")
@@ -144,17 +146,15 @@ def outer_product(a: DataFrame, b: DataFrame, a_id: str | None = "line_id", b_id
 
 def matmul_outer_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outer-join product of M and N, written as ``i,j,v`` lines with empty nulls."""
-    m = matrix_entries(spark, base_dir, "M")
-    n = matrix_entries(spark, base_dir, "N")
+    ops = operands(spark, base_dir, "matmul_outer_numeric", ["M", "N"])
     out = fresh_dir(spark, "matmul_outer_numeric")
-    write_coo(outer_product(m, n), out)
+    write_coo(outer_product(ops["M"], ops["N"]), out)
     return _numeric_nullable(spark, out)
 
 
 def _product_mn(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = matrix_entries(spark, base_dir, "M")
-    n = matrix_entries(spark, base_dir, "N")
-    return multiply(m, n, "line_id", "line_id")
+    ops = operands(spark, base_dir, "product", ["M", "N"])
+    return multiply(ops["M"], ops["N"], "line_id", "line_id")
 
 
 def sort_cells_text_order(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,9 +219,8 @@ def two_pass_product(
 def matmul_two_pass_staged(spark: SparkSession, base_dir: str) -> DataFrame:
     """``M . N`` with all partial products stored in a stage folder, then summed."""
     root = fresh_dir(spark, "matmul_two_pass_staged")
-    m = matrix_entries(spark, base_dir, "M")
-    n = matrix_entries(spark, base_dir, "N")
-    return two_pass_product(spark, m, n, f"{root}/stage", f"{root}/product")
+    ops = materialized_entries(spark, base_dir, ["M", "N"], f"{root}/entries")
+    return two_pass_product(spark, ops["M"], ops["N"], f"{root}/stage", f"{root}/product")
 
 
 def trace_of_square(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,7 +230,7 @@ def trace_of_square(spark: SparkSession, base_dir: str) -> DataFrame:
     the mirror join sees one row per coordinate however many copies it has:
     ``trace = sum s(i,k) * s(k,i)`` and ``pairs = sum c(i,k) * c(k,i)``.
     """
-    g = matrix_entries(spark, base_dir, "G")
+    g = operands(spark, base_dir, "trace_of_square", ["G"])["G"]
     per_cell = g.groupBy("i", "j").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("c"))
     a = per_cell.select(F.col("i").alias("ai"), F.col("j").alias("aj"), F.col("s").alias("as_"), F.col("c").alias("ac"))
     b = per_cell.select(F.col("i").alias("bi"), F.col("j").alias("bj"), F.col("s").alias("bs"), F.col("c").alias("bc"))
@@ -290,8 +289,8 @@ def approx_product_cell_count(spark: SparkSession, base_dir: str, k: int = 1024)
     Cells come from a bottom-k sketch per output column (exact for columns with
     fewer than ``k`` rows); partial products from per-index entry counts.
     """
-    m = matrix_entries(spark, base_dir, "M")
-    n = matrix_entries(spark, base_dir, "N")
+    ops = operands(spark, base_dir, "approx_product_cell_count", ["M", "N"])
+    m, n = ops["M"], ops["N"]
     estimate = distinct_count_sketch(m, n, k=k).agg(F.coalesce(F.sum("estimate"), F.lit(0.0)).alias("cells_estimate"))
     terms = key_counts(m, n, "j", "i").agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("terms"))
     return estimate.select("cells_estimate", terms.scalar().alias("terms"))

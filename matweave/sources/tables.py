@@ -106,3 +106,23 @@ def matrix_entries(
 ) -> DataFrame:
     """Valid strict entries of one numeric matrix from ``coo_lines``."""
     return strict_entries(coordinate_lines(spark, base_dir, [matrix]), keep)
+
+
+def materialized_entries(
+    spark: SparkSession, base_dir: str, matrices: Iterable[str], path: str
+) -> dict[str, DataFrame]:
+    """Parse the lines of ``matrices`` once and write the valid entries to ``path``.
+
+    Returns one DataFrame per matrix reading the written table (partition
+    pruned, column pruned).  Jobs that use an operand more than once (products
+    measure their join keys before joining) then scan typed Parquet instead of
+    parsing the text again.
+    """
+    matrices = list(matrices)
+    entries = strict_entries(coordinate_lines(spark, base_dir, matrices), ("line_id", "matrix"))
+    entries.write.mode("errorifexists").partitionBy("matrix").parquet(path)
+    table = spark.read.parquet(path)
+    return {
+        m: table.where(F.col("matrix") == m).select("line_id", "i", "j", "v")
+        for m in matrices
+    }

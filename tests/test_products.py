@@ -30,8 +30,6 @@ MORE = [
     (P.matmul_sorted_export, P.MATMUL_SORTED_EXPORT_SQL),
     (P.matmul_two_pass_staged, P.MATMUL_TWO_PASS_STAGED_SQL),
     (P.trace_of_square, P.TRACE_OF_SQUARE_SQL),
-    (P.top_cells_per_row, P.TOP_CELLS_PER_ROW_SQL),
-    (P.top_cells_global, P.TOP_CELLS_GLOBAL_SQL),
 ]
 
 
@@ -61,3 +59,35 @@ def test_frobenius_norm_counts(spark, odd_dir):
     assert got.cells == cells
     assert abs(got.nonzero_cells - nonzero) <= near_zero
     assert (got.norm != got.norm and norm != norm) or abs(got.norm - norm) <= 1e-9 * norm
+
+
+def _tied(a, b):
+    return a == b or abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+
+
+@pytest.mark.parametrize(
+    "job,sql,group",
+    [(P.top_cells_per_row, P.TOP_CELLS_PER_ROW_SQL, "i"), (P.top_cells_global, P.TOP_CELLS_GLOBAL_SQL, None)],
+    ids=["per_row", "global"],
+)
+def test_top_cells_tie_aware(spark, odd_dir, job, sql, group):
+    """Float sums of equal cells can differ in the last bit with summation order,
+    so cells whose values tie within 1e-9 may trade ranks; values per rank must match."""
+    from conftest import duck
+
+    got = job(spark, odd_dir)
+    con = duck(odd_dir)
+    want = con.execute(sql).fetchall()
+    names = [d[0] for d in con.description]
+    assert got.columns == names
+    rows = [r.asDict() for r in got.collect()]
+    ref = [dict(zip(names, r)) for r in want]
+    key = (lambda r: (r[group], r["rank"])) if group else (lambda r: r["rank"])
+    by_key = {key(r): r for r in ref}
+    assert len(rows) == len(ref)
+    for r in rows:
+        w = by_key[key(r)]
+        assert _tied(r["v"], w["v"]), (r, w)
+        if r["j"] != w["j"] or r.get("i") != w.get("i"):
+            same = [x for x in ref if (not group or x[group] == r[group]) and _tied(x["v"], r["v"])]
+            assert len(same) > 1, (r, w)
