@@ -206,6 +206,50 @@ def join_pairs(
     )
 
 
+def join_inner(a: DataFrame, b: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Pairs ``(i, j, k, lv, rv)`` of A entries keyed by column and B entries keyed by row."""
+    return join_pairs(a, b, policy=policy).select("i", "j", "k", "lv", "rv")
+
+
+def join_outer(a: DataFrame, b: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Full outer pairs on the inner index: matched pairs plus each unmatched entry
+    with nulls for the other side (null keys never match).
+
+    Built as the inner pairs plus two anti-joins against the other side's
+    distinct keys, so heavy keys are split as in :func:`join_pairs`; a plain
+    full outer join cannot split a heavy key.
+    """
+    pairs = join_inner(a, b, policy)
+    a_keys = a.select(F.col("j").alias("_ak")).where(F.col("_ak").isNotNull()).distinct()
+    b_keys = b.select(F.col("i").alias("_bk")).where(F.col("_bk").isNotNull()).distinct()
+    left = _as_left(a, None)
+    right = _as_right(b, None)
+    lone_a = skew_join(left, b_keys, "k", "_bk", "left_anti", policy).select(
+        "i", F.lit(None).cast(b.schema["j"].dataType).alias("j"), "k", "lv", F.lit(None).cast("double").alias("rv")
+    )
+    lone_b = skew_join(right, a_keys, "rk", "_ak", "left_anti", policy).select(
+        F.lit(None).cast(a.schema["i"].dataType).alias("i"), "j", F.col("rk").alias("k"),
+        F.lit(None).cast("double").alias("lv"), "rv",
+    )
+    return pairs.unionByName(lone_a).unionByName(lone_b)
+
+
+def partial_products(pairs: DataFrame) -> DataFrame:
+    """Each pair's product addressed to its output cell: ``(i, j, v = lv * rv)``."""
+    return pairs.select("i", "j", (F.col("lv") * F.col("rv")).alias("v"))
+
+
+def sort_cells(coo: DataFrame) -> DataFrame:
+    """Cells in ascending numeric ``(i, j)`` order (range-partitioned sort)."""
+    return coo.orderBy("i", "j")
+
+
+def sort_cells_text(coo: DataFrame) -> DataFrame:
+    """Cells in the order of their text key ``i,j`` (``10,0`` before ``2,0``)."""
+    key = F.concat(F.col("i").cast("string"), F.lit(","), F.col("j").cast("string"))
+    return coo.orderBy(key)
+
+
 def sum_cells(terms: DataFrame, value: str = "v") -> DataFrame:
     """Group by cell and sum; ``-0.0`` is reported as ``0.0``.
 

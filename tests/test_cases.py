@@ -112,3 +112,35 @@ def test_line_rules(spark, line, strict, lenient):
     assert (tuple(s[:3]) if s.valid else None) == strict
     lz = df.select(*[c.alias(n) for n, c in lenient_fields("line").items()]).first()
     assert tuple(lz) == lenient
+
+
+def test_outer_pairs_and_partial_products(spark):
+    from matweave.operators.products import join_outer, partial_products
+
+    m, n = _df(spark, CASES["unmatched"][0]), _df(spark, CASES["unmatched"][1])
+    pairs = {tuple(r) for r in join_outer(m, n).collect()}
+    assert pairs == {
+        (0, 1, 0, 2.0, 5.0),
+        (0, 1, 2, 3.0, -1.0),
+        (1, None, 1, 4.0, None),
+        (None, 0, 3, None, 7.0),
+    }
+    inner = [p for p in join_outer(m, n).collect() if p.lv is not None and p.rv is not None]
+    products = sorted(tuple(r) for r in partial_products(spark.createDataFrame(inner)).collect())
+    assert products == [(0, 1, -3.0), (0, 1, 10.0)]
+
+
+def test_lenient_text_reader_and_sorted_writer(spark, tmp_path):
+    from matweave.sources.text import read_coo_lenient, read_positioned_coo, write_sorted
+
+    # made-up landing text with a header, a label and a missing value
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("row,col,value\na,b,2.5\n0,,x\n")
+    got = sorted(tuple(r) for r in read_coo_lenient(spark, str(tmp_path / "in")).collect())
+    assert got == [("0", None, None), ("a", "b", 2.5), ("row", "col", None)]
+    cells = spark.createDataFrame([(3, 1, 1.0), (1, 2, 2.0), (1, 1, 3.0)], "i long, j long, v double")
+    manifest = write_sorted(cells, str(tmp_path / "out"))
+    assert open(manifest).read().strip().startswith("part-")
+    assert [(r.i, r.j) for r in read_positioned_coo(spark, str(tmp_path / "out")).orderBy("pos").collect()] == [
+        (1, 1), (1, 2), (3, 1)
+    ]
