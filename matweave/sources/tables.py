@@ -34,8 +34,12 @@ def spread_scan(df: DataFrame, key: str) -> DataFrame:
     left alone.  Hash partitioning is deterministic, so retried tasks see the
     same rows.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= want:
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if have * 2 <= want:
         return df.repartition(want, key)
     return df
 
