@@ -35,22 +35,18 @@ def supplier_part_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_gram_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """``Xᵀ . X`` of the embedding vectors (one row of X per vector).
 
-    Each vector contributes its outer product; the 64 x 64 sums are combined per
-    task before the shuffle, so the shuffle carries one row per position pair
-    and task whatever the number of vectors.  Null elements are absent entries.
+    Each vector contributes its outer product, formed by exploding the vector
+    twice within its own row (no join); the 64 x 64 sums are combined per task
+    before the shuffle, so the shuffle carries one row per position pair and
+    task whatever the number of vectors.  Null elements are absent entries.
     """
-    emb = read_table(spark, base_dir, "embeddings").where(F.col("embedding").isNotNull())
-    x = F.transform("embedding", lambda e: e.cast("double"))
-    outer = F.flatten(
-        F.transform(
-            x,
-            lambda a, p: F.transform(
-                x, lambda b, q: F.struct(p.alias("p"), q.alias("q"), (a * b).alias("v"), (a.isNotNull() & b.isNotNull()).alias("ok"))
-            ),
-        )
+    emb = read_table(spark, base_dir, "embeddings").where(F.col("embedding").isNotNull()).select("embedding")
+    first = emb.select("embedding", F.posexplode("embedding").alias("p", "x")).where(F.col("x").isNotNull())
+    pairs = first.select("p", "x", F.posexplode("embedding").alias("q", "y")).where(F.col("y").isNotNull())
+    term = F.col("x").cast("double") * F.col("y").cast("double")
+    return pairs.groupBy(F.col("p").cast("int").alias("p"), F.col("q").cast("int").alias("q")).agg(
+        F.sum(term).alias("v")
     )
-    terms = emb.select(F.explode(outer).alias("t")).select("t.p", "t.q", "t.v", "t.ok").where("ok")
-    return terms.groupBy(F.col("p").cast("int").alias("p"), F.col("q").cast("int").alias("q")).agg(F.sum("v").alias("v"))
 
 
 def part_nation_dot_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
