@@ -8,7 +8,8 @@ join-multiply-partial-sum stage, and one shuffle of partial sums on ``(i, j)``.
 The work of a product follows the number of partial products at each inner
 index, ``m_k * n_k``, not the input size.  One inner index can hold a large
 share of all entries (a hot column), which would put all of its pairs in one
-task.  :func:`skew_join` therefore measures each key first and splits heavy
+task.  :func:`skew_join` therefore estimates each key's rows first (from a
+small sample, since only keys near the per-task budget matter) and splits heavy
 keys into a grid of salted buckets: the rows of a heavy key on each side are
 spread over ``s_left`` and ``s_right`` buckets by a deterministic hash, and each
 row is copied to the buckets of the other side it must meet, so every pair is
@@ -44,6 +45,14 @@ class SkewPolicy:
     max_splits: int = 4096
     max_hot_keys: int = 20_000
     enabled: bool = True
+    #: Expected sampled rows of a key at the heavy threshold; keys are counted
+    #: on a sample of fraction ``min(1, sample_hits / rows_per_task)``.
+    sample_hits: int = 1000
+    seed: int = 29
+
+    @property
+    def sample_fraction(self) -> float:
+        return min(1.0, self.sample_hits / self.rows_per_task)
 
 
 DEFAULT_POLICY = SkewPolicy()
@@ -64,6 +73,28 @@ def key_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     return counted.withColumn("pairs", F.col("left_rows") * F.col("right_rows"))
 
 
+def _sampled_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str, policy: SkewPolicy) -> DataFrame:
+    """Per-key row counts estimated from a Bernoulli sample of both sides.
+
+    Only keys near or above ``rows_per_task`` rows matter for splitting, and
+    at the default fraction such a key has about ``sample_hits`` sampled rows,
+    so its estimate is within a few percent.  Counting a sample instead of every
+    row keeps this pass from shuffling one row per distinct key and task when
+    keys are many.  Bucket counts only spread work: any estimate gives the exact
+    join.
+    """
+    f = policy.sample_fraction
+    if f >= 1.0:
+        return key_counts(left, right, left_key, right_key)
+    ls = left.select(left_key).sample(fraction=f, seed=policy.seed)
+    rs = right.select(right_key).sample(fraction=f, seed=policy.seed + 1)
+    counts = key_counts(ls, rs, left_key, right_key)
+    scale = F.lit(1.0 / f)
+    est_l = F.round(F.col("left_rows") * scale).cast("bigint")
+    est_r = F.round(F.col("right_rows") * scale).cast("bigint")
+    return counts.select("k", est_l.alias("left_rows"), est_r.alias("right_rows"), (est_l * est_r).alias("pairs"))
+
+
 def _heavy_keys(counts: DataFrame, policy: SkewPolicy, split_right: bool) -> DataFrame:
     """Bounded table ``(_hk, _ls, _rs)`` of heavy keys and their bucket counts."""
     ln = F.col("left_rows").cast("double")
@@ -121,7 +152,7 @@ def skew_join(
         return left.join(right, cond, how)
     split_right = how == "inner"
     # At most max_hot_keys rows: safe to bring to the driver and broadcast.
-    heavy_df = _heavy_keys(key_counts(left, right, left_key, right_key), policy, split_right)
+    heavy_df = _heavy_keys(_sampled_counts(left, right, left_key, right_key, policy), policy, split_right)
     hot = heavy_df.collect()
     if not hot:
         return left.join(right, cond, how)

@@ -50,3 +50,12 @@ def test_forced_split_product_on_tables(spark, odd_dir):
     for key, v in plain.items():
         w = split[key]
         assert v == w or (v != v and w != w) or abs(v - w) <= 1e-9 * max(1.0, abs(v))
+
+
+def test_sampled_detection_still_gives_the_plain_join(spark):
+    left, right = _sides(spark)
+    sampled = SkewPolicy(rows_per_task=100, pairs_per_task=1000, max_splits=16, sample_hits=50)
+    assert sampled.sample_fraction == 0.5
+    plain = skew_join(left, right, "k", "rk", "inner", SkewPolicy(enabled=False))
+    split = skew_join(left, right, "k", "rk", "inner", sampled, spread_left=["lid"])
+    assert _bag(split.select(*plain.columns)) == _bag(plain)
