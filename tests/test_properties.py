@@ -79,3 +79,41 @@ def test_identity_and_split_entries(spark, a):
         _to_dense(multiply(_df(spark, split), _df(spark, b)), (4, 4)),
         _to_dense(multiply(_df(spark, a), _df(spark, b)), (4, 4)),
     )
+
+
+@SETTINGS
+@given(entries(4, 5), entries(5, 3))
+def test_repartitioning_changes_nothing(spark, a, b):
+    da, db = _df(spark, a), _df(spark, b)
+    base = _to_dense(multiply(da, db), (4, 3))
+    moved = _to_dense(multiply(da.repartition(7), db.repartition(3, "i")), (4, 3))
+    assert np.array_equal(base, moved)
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(-50, 50), st.integers(-9, 9)), min_size=1, max_size=6, unique_by=lambda t: t[0]),
+    st.lists(st.tuples(st.integers(-50, 50), st.integers(-9, 9)), min_size=1, max_size=5, unique_by=lambda t: t[0]),
+)
+def test_grouped_dots_with_unique_labels_is_a_times_b_transposed(spark, left, right):
+    from matweave.operators.dense import grouped_dots
+
+    a = spark.createDataFrame(left, "x0 int, x1 int")
+    b = spark.createDataFrame(right, "y0 int, y1 int")
+    got = {(r.a, r.c): r.product for r in grouped_dots(a, b, "x0", "y0", ["x0", "x1"], ["y0", "y1"]).collect()}
+    want = np.array(left) @ np.array(right).T
+    assert got == {(left[p][0], right[q][0]): int(want[p, q]) for p in range(len(left)) for q in range(len(right))}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(0, 9), st.floats(allow_nan=False, width=64)), max_size=20))
+def test_text_round_trips(spark, tmp_path_factory, rows):
+    from matweave.sources.text import read_coo, read_keyed, write_coo, write_keyed
+
+    df = spark.createDataFrame(rows, "i long, j long, v double")
+    out = tmp_path_factory.mktemp("rt")
+    write_coo(df, str(out / "coo"))
+    write_keyed(df, str(out / "keyed"))
+    want = sorted(rows)
+    assert sorted(tuple(r) for r in read_coo(spark, str(out / "coo")).collect()) == want
+    assert sorted(tuple(r) for r in read_keyed(spark, str(out / "keyed")).collect()) == want
