@@ -125,6 +125,22 @@ def _heavy_keys(counts: DataFrame, policy: SkewPolicy, split_right: bool) -> Dat
     )
 
 
+def split_plan(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, policy: SkewPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The keys :func:`skew_join` would split, with exact row and pair counts.
+
+    Columns ``k``, ``left_rows``, ``right_rows``, ``pairs``, ``left_buckets``,
+    ``right_buckets``: an inner join of exact per-key counts with the bounded
+    heavy-key table computed from the same counts.
+    """
+    counts = key_counts(left, right, left_key, right_key)
+    heavy = _heavy_keys(counts, policy, True).select(
+        F.col("_hk").alias("k"), F.col("_ls").alias("left_buckets"), F.col("_rs").alias("right_buckets")
+    )
+    return counts.join(F.broadcast(heavy), "k")
+
+
 def _spread(cols: list[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from matweave.operators.products import (
+    DEFAULT_POLICY,
+    SkewPolicy,
     distinct_count_sketch,
+    split_plan,
     join_pairs,
     key_counts,
     multiply,
@@ -296,6 +299,30 @@ def approx_product_cell_count(spark: SparkSession, base_dir: str, k: int = 1024)
     return estimate.select("cells_estimate", terms.scalar().alias("terms"))
 
 
+def product_split_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the join of ``M . N`` is split across tasks: its heavy inner indices.
+
+    The per-task budget is the library default (one million rows) or, for
+    small inputs, a quarter of an even share of all entries per core, so the
+    report shows which inner indices dominate at any size.  One row per heavy
+    index: M and N entries, partial products and the bucket grid.
+    """
+    ops = operands(spark, base_dir, "product_split_plan", ["M", "N"])
+    total = ops["M"].count() + ops["N"].count()
+    share = max(1, total // (4 * spark.sparkContext.defaultParallelism))
+    budget = min(DEFAULT_POLICY.rows_per_task, share)
+    policy = SkewPolicy(rows_per_task=budget, pairs_per_task=budget * 50)
+    plan = split_plan(ops["M"], ops["N"], "j", "i", policy)
+    return plan.select(
+        "k",
+        F.col("left_rows").alias("m_entries"),
+        F.col("right_rows").alias("n_entries"),
+        F.col("pairs").alias("terms"),
+        F.col("left_buckets").cast("int").alias("m_buckets"),
+        F.col("right_buckets").cast("int").alias("n_buckets"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 
 MATMUL_TEXT_SQL = PRODUCT + "\nSELECT i, j, v FROM prod"

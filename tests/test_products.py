@@ -91,3 +91,16 @@ def test_top_cells_tie_aware(spark, odd_dir, job, sql, group):
         if r["j"] != w["j"] or r.get("i") != w.get("i"):
             same = [x for x in ref if (not group or x[group] == r[group]) and _tied(x["v"], r["v"])]
             assert len(same) > 1, (r, w)
+
+
+def test_product_split_plan_matches_exact_counts(spark, mid_dir):
+    from matweave.plans.entries import join_work_by_inner_index
+
+    plan = P.product_split_plan(spark, mid_dir).collect()
+    work = {r.k: (r.m_entries, r.n_entries, r.terms) for r in join_work_by_inner_index(spark, mid_dir).collect()}
+    assert plan
+    for r in plan:
+        assert (r.m_entries, r.n_entries, r.terms) == work[r.k]
+        assert r.m_buckets >= 1 and r.n_buckets >= 1
+    heaviest = max(work.items(), key=lambda kv: kv[1][0])[0]
+    assert heaviest in {r.k for r in plan}
