@@ -66,6 +66,42 @@ def matmul_labelled_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     return multiply(lm, ln, "line_id", "line_id")
 
 
+def multiply_by_ids(lm: DataFrame, ln: DataFrame, mapping: DataFrame) -> DataFrame:
+    """``LM . LN`` computed on dense numeric ids from a label mapping.
+
+    Labels are replaced by their ids (``row``, ``inner`` and ``col`` roles), the
+    numeric product runs on 64-bit keys, and the ids of the result are mapped
+    back to labels.  Equals the product over the labels themselves.
+    """
+
+    def ids(role: str, name: str) -> DataFrame:
+        return mapping.where(F.col("role") == role).select(F.col("label").alias(name), F.col("id").alias(f"{name}_id"))
+
+    a = (
+        lm.join(ids("row", "i"), "i")
+        .join(ids("inner", "j"), "j")
+        .select("line_id", F.col("i_id").alias("i"), F.col("j_id").alias("j"), "v")
+    )
+    b = (
+        ln.join(ids("inner", "i"), "i")
+        .join(ids("col", "j"), "j")
+        .select("line_id", F.col("i_id").alias("i"), F.col("j_id").alias("j"), "v")
+    )
+    numeric = multiply(a, b, "line_id", "line_id")
+    rows = mapping.where(F.col("role") == "row").select(F.col("id").alias("i"), F.col("label").alias("row_label"))
+    cols = mapping.where(F.col("role") == "col").select(F.col("id").alias("j"), F.col("label").alias("col_label"))
+    labelled = numeric.join(rows, "i").join(cols, "j")
+    return labelled.select(F.col("row_label").alias("i"), F.col("col_label").alias("j"), "v")
+
+
+def matmul_labelled_by_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``LM . LN`` through the written label-id mapping, as a numeric product."""
+    usable = F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("v").isNotNull()
+    lm = _labelled(spark, base_dir, "LM").where(usable)
+    ln = _labelled(spark, base_dir, "LN").where(usable)
+    return multiply_by_ids(lm, ln, label_index_mapping(spark, base_dir))
+
+
 def outer_label_product(lm: DataFrame, ln: DataFrame) -> DataFrame:
     """Lenient outer product: pairs on equal non-null inner labels, plus ``(i, null)``
     for each LM line without a pair and ``(null, j)`` for each LN line without one.
@@ -179,3 +215,5 @@ rows_ AS (
   SELECT NULL, ln.j, NULL FROM ln WHERE NOT EXISTS (SELECT 1 FROM lm WHERE lm.j = ln.i))
 SELECT i, j, sum(v) AS v FROM rows_ GROUP BY i, j"""
 )
+
+MATMUL_LABELLED_BY_IDS_SQL = MATMUL_LABELLED_INNER_SQL

@@ -10,6 +10,7 @@ CASES = [
     (Lb.label_index_mapping, Lb.LABEL_INDEX_MAPPING_SQL),
     (Lb.matmul_labelled_inner, Lb.MATMUL_LABELLED_INNER_SQL),
     (Lb.matmul_outer_labels, Lb.MATMUL_OUTER_LABELS_SQL),
+    (Lb.matmul_labelled_by_ids, Lb.MATMUL_LABELLED_BY_IDS_SQL),
 ]
 
 
