@@ -24,6 +24,7 @@ LATEST_ORDER = ("ingested_at", "path", "line_no", "line_id")
 
 
 def bounded_operands(spark: SparkSession, base_dir: str, shape: Shape = SHAPE) -> tuple[DataFrame, DataFrame]:
+    """M and N clipped to ``shape``, one entry per coordinate (the latest line)."""
     keep = ("line_id",) + LATEST_ORDER[:3]
     m = strict_entries(coordinate_lines(spark, base_dir, ["M"]), keep)
     n = strict_entries(coordinate_lines(spark, base_dir, ["N"]), keep)
