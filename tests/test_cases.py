@@ -144,3 +144,30 @@ def test_lenient_text_reader_and_sorted_writer(spark, tmp_path):
     assert [(r.i, r.j) for r in read_positioned_coo(spark, str(tmp_path / "out")).orderBy("pos").collect()] == [
         (1, 1), (1, 2), (3, 1)
     ]
+
+
+def test_checked_reader_fails_on_a_bad_line(spark, tmp_path):
+    from matweave.sources.text import read_coo_checked
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("0,1,2.5\n0,1,abc\n")  # made-up file with one bad value
+    with pytest.raises(Exception):
+        read_coo_checked(spark, str(tmp_path / "in")).collect()
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "text"])
+def test_two_pass_product_through_either_stage_format(spark, tmp_path, fmt):
+    from matweave.plans.products import two_pass_product
+
+    m, n = _df(spark, CASES["basic"][0]), _df(spark, CASES["basic"][1])
+    got = two_pass_product(spark, m, n, str(tmp_path / "stage"), str(tmp_path / "out"), fmt)
+    assert {(r.i, r.j): r.v for r in got.collect()} == CASES["basic"][2]
+    assert (tmp_path / "stage" / "_STAGE_COMPLETE").exists()
+
+
+def test_incomplete_stage_is_refused(spark, tmp_path):
+    from matweave.plans.products import read_stage
+
+    spark.range(3).write.parquet(str(tmp_path / "stage"))  # a stage without its completion marker
+    with pytest.raises(RuntimeError):
+        read_stage(spark, str(tmp_path / "stage"))
