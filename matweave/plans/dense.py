@@ -52,7 +52,11 @@ def row_dot_pivot_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     The right labels are listed first (a small distinct query), so the pivot
     does not scan twice; ``spark.sql.pivotMaxValues`` bounds the width.
     """
-    labels = [r[0] for r in _right(spark, base_dir).select("y0").distinct().orderBy("y0").collect()]
+    width = int(spark.conf.get("spark.sql.pivotMaxValues"))
+    found = _right(spark, base_dir).select("y0").distinct().orderBy("y0").limit(width + 1).collect()
+    if len(found) > width:
+        raise ValueError(f"more than {width} right labels; use row_dot_pivot_long for a table this wide")
+    labels = [r[0] for r in found]
     long = row_dot_pivot_long(spark, base_dir)
     return D.pivot_wide(long, "a", "c", "product", labels).orderBy(F.asc_nulls_first("a"))
 
