@@ -171,3 +171,24 @@ def test_incomplete_stage_is_refused(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "stage"))  # a stage without its completion marker
     with pytest.raises(RuntimeError):
         read_stage(spark, str(tmp_path / "stage"))
+
+
+def test_positions_survive_files_read_in_many_splits(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from matweave.sources.text import read_positioned_coo, write_ordered
+
+    cells = spark.range(5000).select(
+        (F.col("id") % 97).alias("i"), F.floor(F.col("id") / 97).alias("j"), F.col("id").cast("double").alias("v")
+    )
+    write_ordered(cells.coalesce(1), [F.col("i"), F.col("j")], str(tmp_path / "one"))
+    write_ordered(cells.repartition(3), [F.col("i"), F.col("j")], str(tmp_path / "three"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        for folder in ("one", "three"):
+            got = [(r.pos, r.i, r.j) for r in read_positioned_coo(spark, str(tmp_path / folder)).orderBy("pos").collect()]
+            assert [p for p, _, _ in got] == list(range(1, 5001))
+            assert [(i, j) for _, i, j in got] == sorted((i, j) for _, i, j in got)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
