@@ -1,6 +1,8 @@
 """Streaming jobs on small made-up inputs, including restarts."""
 
 import collections
+
+import pytest
 import datetime as dt
 
 from matweave.streaming.coordinates import COO_LINES_SCHEMA, ProductStore, run_coordinate_stream
@@ -113,3 +115,39 @@ def test_coordinate_stream_restarts_without_double_counting(spark, tmp_path):
     assert second == {(0, 0): 33.0, (2, 0): -5.0}
     bad = [r.line for r in ProductStore(spark, root).quarantined().collect()]
     assert bad == ["i,j,v"]
+
+
+def test_versioned_table_replay_after_a_crash_before_commit(spark, tmp_path, monkeypatch):
+    from matweave.streaming import store as S
+
+    table = S.VersionedTable(spark, str(tmp_path / "t"), ["k"], "k long, v double")
+    table.upsert(0, spark.createDataFrame([(1, 1.0), (2, 2.0)], "k long, v double"), lambda o, n: o + n)
+    change = spark.createDataFrame([(2, 5.0), (3, 1.0)], "k long, v double")
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("stopped before the commit marker")  # simulated failure
+
+    monkeypatch.setattr(S, "touch", crash)
+    with pytest.raises(RuntimeError):
+        table.upsert(1, change, lambda o, n: o + n)
+    monkeypatch.undo()
+    assert table.committed() == [0]
+    assert table.upsert(1, change, lambda o, n: o + n)
+    assert not table.upsert(1, change, lambda o, n: o + n)
+    assert {r.k: r.v for r in table.snapshot().collect()} == {1: 1.0, 2: 7.0, 3: 1.0}
+
+
+def test_product_store_replays_an_uncommitted_load_once(spark, tmp_path, monkeypatch):
+    from matweave.streaming import store as S
+
+    lines = spark.createDataFrame(FILE_1 + FILE_2, COO_LINES_SCHEMA)
+    store = ProductStore(spark, str(tmp_path / "store"))
+    monkeypatch.setattr(S, "touch", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        store.merge(0, lines)
+    monkeypatch.undo()
+    assert store.committed() == []
+    assert store.merge(0, lines)
+    assert not store.merge(0, lines)
+    assert not store.merge(1, lines)  # every file is already merged
+    assert {(r.i, r.j): r.v for r in store.current().collect()} == {(0, 0): 33.0}
