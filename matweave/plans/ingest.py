@@ -37,12 +37,15 @@ def ingest_lines(lines: DataFrame, path: str) -> None:
     rows.write.mode("errorifexists").partitionBy("status", "matrix").parquet(path)
 
 
+#: Layout of an ingested dataset (partition columns last).
+INGESTED_SCHEMA = (
+    "line_id long, i long, j long, v double, path string, line_no long, line string, status string, matrix string"
+)
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.option("basePath", path)
-        .option("recursiveFileLookup", "false")
-        .parquet(path)
-    )
+    # An explicit schema: an ingest of no lines writes no files to infer one from.
+    return spark.read.schema(INGESTED_SCHEMA).option("basePath", path).parquet(path)
 
 
 def read_entries(spark: SparkSession, path: str, matrices: list[str] | None = None) -> DataFrame:

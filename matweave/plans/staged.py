@@ -126,7 +126,7 @@ def resume_runs(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     used = lines.join(todo.withColumnRenamed("chosen", "attempt"), ["run_id", "attempt"], "left_semi")
     sums = used.groupBy("run_id", "i", "j").agg(F.sum("v").alias("v"))
     sums.write.mode("append").partitionBy("run_id").parquet(f"{out}/sums")
-    written = spark.read.parquet(f"{out}/sums")
+    written = spark.read.schema("i long, j long, v double, run_id long").parquet(f"{out}/sums")
     return written.select(F.col("run_id").cast("bigint"), "i", "j", "v")
 
 

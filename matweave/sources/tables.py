@@ -125,7 +125,7 @@ def materialized_entries(
     matrices = list(matrices)
     entries = strict_entries(coordinate_lines(spark, base_dir, matrices), ("line_id", "matrix"))
     entries.write.mode("errorifexists").partitionBy("matrix").parquet(path)
-    table = spark.read.parquet(path)
+    table = spark.read.schema("line_id long, i long, j long, v double, matrix string").parquet(path)
     return {
         m: table.where(F.col("matrix") == m).select("line_id", "i", "j", "v")
         for m in matrices
