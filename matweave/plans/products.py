@@ -7,21 +7,19 @@ returns the result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.sql import Window
-
 from matweave.operators.products import (
     DEFAULT_POLICY,
     SkewPolicy,
     distinct_count_sketch,
-    split_plan,
     join_pairs,
     key_counts,
     multiply,
     multiply_chain,
     skew_join,
+    split_plan,
     sum_cells,
 )
 from matweave.plans.entry_sql import ENTRIES, PRODUCT
