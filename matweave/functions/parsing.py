@@ -89,9 +89,20 @@ def strict_values(line: Column | str, separator: str = ",") -> tuple[dict[str, C
     return fields, ok
 
 
+def tabs_as_commas(line: Column | str) -> Column:
+    """``line`` with tabs turned into commas.
+
+    Splitting that on ``,`` is the same as splitting the line on commas and
+    tabs, and a one-character separator splits without a regular expression
+    per row.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    return F.translate(line, "\t", ",")
+
+
 def keyed_fields(line: Column | str) -> dict[str, Column]:
     """Parse ``i,j<TAB>v`` stage lines (commas and tabs both separate fields)."""
-    return strict_fields(line, separator="[,\t]")
+    return strict_fields(tabs_as_commas(line))
 
 
 def lenient_fields(line: Column | str) -> dict[str, Column]:

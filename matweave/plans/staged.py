@@ -46,7 +46,7 @@ def read_keyed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed terms of every valid stored line; invalid lines are quarantined."""
     out = fresh_dir(spark, "read_keyed_lines")
     lines = spread_scan(read_table(spark, base_dir, "keyed_lines"), "line_id")
-    strict_rejects(lines, ("line_id", "path"), separator="[,\t]").write.parquet(f"{out}/quarantine")
+    strict_rejects(lines, ("line_id", "path"), keyed=True).write.parquet(f"{out}/quarantine")
     return keyed_entries(lines, ("line_id", "run_id", "attempt"))
 
 

@@ -12,7 +12,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matweave.functions.parsing import keyed_fields, lenient_fields, strict_fields, strict_values
+from matweave.functions.parsing import (
+    keyed_fields,
+    lenient_fields,
+    strict_fields,
+    strict_values,
+    tabs_as_commas,
+)
 
 #: Matrices whose coordinate lines carry numeric indices.
 NUMERIC_MATRICES = ("M", "N", "G")
@@ -71,7 +77,7 @@ def with_lenient_parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def strict_entries(
-    lines: DataFrame, keep: Iterable[str] = ("line_id", "matrix"), separator: str = ","
+    lines: DataFrame, keep: Iterable[str] = ("line_id", "matrix"), keyed: bool = False
 ) -> DataFrame:
     """Valid entries of ``lines``: the ``keep`` columns plus typed ``i``, ``j``, ``v``.
 
@@ -81,17 +87,17 @@ def strict_entries(
     twice; the generator keeps it to one evaluation after the scan is spread.
     """
     keep = list(keep)
-    fields, _ = strict_values("line", separator)
+    fields, _ = strict_values(tabs_as_commas("line") if keyed else F.col("line"))
     ok = fields["i"].isNotNull() & fields["j"].isNotNull() & fields["v"].isNotNull() & fields["_n3"]
     entry = F.struct(fields["i"].alias("i"), fields["j"].alias("j"), fields["v"].alias("v"))
     parsed = lines.select(*keep, F.explode(F.when(ok, F.array(entry))).alias("_e"))
     return parsed.select(*keep, "_e.i", "_e.j", "_e.v")
 
 
-def strict_rejects(lines: DataFrame, keep: Iterable[str], separator: str = ",") -> DataFrame:
+def strict_rejects(lines: DataFrame, keep: Iterable[str], keyed: bool = False) -> DataFrame:
     """The ``keep`` columns of lines that fail the strict rule (one parse per line)."""
     keep = list(keep)
-    fields, _ = strict_values("line", separator)
+    fields, _ = strict_values(tabs_as_commas("line") if keyed else F.col("line"))
     ok = fields["i"].isNotNull() & fields["j"].isNotNull() & fields["v"].isNotNull() & fields["_n3"]
     row = F.struct(*[F.col(c) for c in keep])
     return lines.select(F.explode(F.when(~ok, F.array(row))).alias("_r")).select(*[f"_r.{c}" for c in keep])
@@ -99,7 +105,7 @@ def strict_rejects(lines: DataFrame, keep: Iterable[str], separator: str = ",")
 
 def keyed_entries(lines: DataFrame, keep: Iterable[str] = ("line_id",)) -> DataFrame:
     """Valid ``i,j<TAB>v`` lines (commas and tabs separate fields) as typed entries."""
-    return strict_entries(lines, keep, separator="[,\t]")
+    return strict_entries(lines, keep, keyed=True)
 
 
 def matrix_entries(
