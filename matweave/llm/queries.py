@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matweave.llm import mixing, packing, simhash, token_files, toxicity
+from matweave.llm import line_runs, mixing, packing, simhash, token_files, toxicity
 from matweave.llm.common import table
 
 
@@ -38,3 +38,8 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity score of every document, learned from the labelled ones."""
     return toxicity.toxicity_scores(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one has."""
+    return line_runs.line_report(table(spark, base_dir, "documents"))
