@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matweave.llm import line_runs, mixing, packing, simhash, token_files, toxicity
+from matweave.llm import line_runs, mixing, packing, phrases, simhash, token_files, toxicity
 from matweave.llm.common import table
 
 
@@ -43,3 +43,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one has."""
     return line_runs.line_report(table(spark, base_dir, "documents"))
+
+
+def document_phrase_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phrase fingerprints of all documents and of their edited versions."""
+    return phrases.phrase_fingerprints(table(spark, base_dir, "documents"))
