@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matweave.llm import line_runs, mixing, packing, phrases, simhash, token_files, toxicity
+from matweave.llm import line_runs, mixing, packing, permutation_index, phrases, simhash, token_files, toxicity
 from matweave.llm.common import table
 
 
@@ -48,3 +49,8 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
 def document_phrase_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Phrase fingerprints of all documents and of their edited versions."""
     return phrases.phrase_fingerprints(table(spark, base_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every embedding whose id is divisible by 20."""
+    return permutation_index.nearest(table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
