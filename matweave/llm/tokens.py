@@ -37,6 +37,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._remember = remember
+        self.size = self._tokenizer.get_vocab_size()
         probe = ["a b\nc", "a", "b", "c"]
         whole, *parts = self._encode(probe)
         self._by_piece = whole == list(chain.from_iterable(parts))
