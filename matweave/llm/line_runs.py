@@ -75,7 +75,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
         ends = own.join(ranks, "at").withColumn("next", F.col("at") + F.col("lines"))
         both = ends.join(second, "next").select("at", "lines", "rank", "second")
         groups = both.groupBy("lines", "rank", "second").agg(F.min("at").alias("first"))
-        later.append(both.join(groups, ["lines", "rank", "second"]).where("first < at").select("at", "lines"))
+        later.append(both.join(groups, ["lines", "rank", "second"]).where("first < at").select("at", "lines").checkpoint())
         if 2 * size <= longest:
             second = ranks.select((F.col("at") - size).alias("at"), F.col("rank").alias("second"))
             pairs = ranks.withColumnRenamed("rank", "head").join(second, "at")
@@ -88,7 +88,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     copies = copies.groupBy("at").agg(F.max("lines").alias("lines"))
     reach = F.max(F.col("at") + F.coalesce("lines", F.lit(0))).over(block)
     marked = kept.join(copies, "at", "left").withColumn("reach", reach)
-    return marked.where("reach > at").select("id", "body", "line")
+    return marked.where("reach > at").select("id", "body", "line").checkpoint()
 
 
 def without_repeated_runs(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matweave.llm import line_runs, mixing, packing, permutation_index, phrases, simhash, token_files, toxicity
+from matweave.llm import line_runs, mixing, packing, permutation_index, phrases, repeats, simhash, token_files, toxicity
 from matweave.llm.common import table
 
 
@@ -54,3 +54,8 @@ def document_phrase_fingerprints(spark: SparkSession, base_dir: str) -> DataFram
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every embedding whose id is divisible by 20."""
     return permutation_index.nearest(table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without windows of 20 words that occur earlier."""
+    return repeats.repeat_report(table(spark, base_dir, "documents"))
