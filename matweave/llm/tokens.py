@@ -31,7 +31,7 @@ class Encoder:
     anew.  Other tokenizers encode the whole text each time.
     """
 
-    def __init__(self, path: str, remember: int = 1_500_000):
+    def __init__(self, path: str, remember: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from matweave.llm.common import small_batches, texts_of
+from matweave.llm.common import small_batches, stored, texts_of
 from matweave.llm.hashing import byte_codes, word_hashes
 
 #: Words are runs of letters, digits and bytes beyond ASCII; A-Z count as a-z.
@@ -59,7 +59,8 @@ class Classifier:
 def _train(toxic: np.ndarray, other: np.ndarray, prior: float, steps: int = 600, rate: float = 0.03):
     """Minimise the non-negative positive-unlabelled risk under the sigmoid loss; returns weights and bias."""
     toxic, other = (np.hstack([x, np.ones((len(x), 1), np.float32)]) for x in (toxic, other))
-    w = np.zeros(toxic.shape[1], np.float32)
+    w = np.log((toxic.mean(axis=0) + 0.01) / (other.mean(axis=0) + 0.01)) / 2
+    w[-1] = np.log(prior / (1 - prior))
     mean, spread = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         p, u = (1 / (1 + np.exp(-np.clip(x @ w, -50, 50))) for x in (toxic, other))
@@ -78,9 +79,9 @@ def fit(
     """Fit a classifier from the documents whose ``doc_id`` is in ``toxic`` and from unlabelled ones.
 
     ``prior`` is the share of toxic texts among all.  At most ``most`` toxic and
-    twice as many unlabelled documents are used, chosen by the hash of their id;
-    their words' hashes come to the driver.  Without toxic examples every text
-    gets the prior as its score.
+    twice as many unlabelled documents are used, chosen by the hash of their id; the
+    driver gets their counts of the ``vocabulary`` most telling words.  Without toxic
+    examples every text gets the prior as its score.
     """
     prior = min(max(prior, 1e-3), 0.999)
 
@@ -90,36 +91,43 @@ def fit(
 
     chosen = sample(toxic, most, 1).unionByName(sample(docs, 2 * most, 0))
     texts = docs.select("doc_id", F.col(text_col).alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = stored(texts.select("kind", "text"), "toxicity_sample")
+    sizes = {r["kind"]: r["count"] for r in texts.groupBy("kind").count().collect()}
+    of_toxic, of_other = sizes.get(1, 0), sizes.get(0, 0)
+    if not of_toxic or not of_other:
+        return Classifier(np.empty(0, np.uint64), np.empty(0), float(np.log(prior / (1 - prior))))
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            found = [np.unique(_features([t])[0], return_counts=True) for t in texts_of(batch, "text")]
-            words, times = ([x[i].tobytes() for x in found] for i in (0, 1))
-            columns = [batch.column("kind"), pa.array(words, pa.binary()), pa.array(times, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["kind", "words", "times"])
-
-    rows = texts.select("kind", "text").mapInArrow(seen, "kind int, words binary, times binary").toArrow()
-    kinds = np.array(rows["kind"].to_pylist(), int)
-    words = [np.frombuffer(x, np.uint64) for x in rows["words"].to_pylist()]
-    times = [np.frombuffer(x, np.int64) for x in rows["times"].to_pylist()]
-    if not (kinds == 1).any() or not (kinds == 0).any():
-        return Classifier(np.empty(0, np.uint64), np.empty(0), float(np.log(prior / (1 - prior))))
-
-    def share(kind: int) -> tuple[np.ndarray, np.ndarray, int]:
-        own = [w for w, k in zip(words, kinds) if k == kind]
-        return *np.unique(np.concatenate(own), return_counts=True), len(own)
-
-    (vocab, n_toxic, of_toxic), (others, n_other, of_other) = share(1), share(0)
-    at = np.minimum(np.searchsorted(others, vocab), len(others) - 1)
-    usual = (np.where(others[at] == vocab, n_other[at], 0) + 0.5) / (of_other + 1)
-    strength = np.abs(n_toxic / of_toxic - usual) / np.sqrt(usual * (1 - usual) / of_toxic)
-    strength[n_toxic < min(3, of_toxic)] = 0
-    vocab = np.sort(vocab[np.argsort(-strength, kind="stable")[:vocabulary]])
-    table = np.zeros((len(words), len(vocab)), np.float32)
-    for row, own, n in zip(table, words, times):
-        _, at, of = np.intersect1d(vocab, own, assume_unique=True, return_indices=True)
-        row[at] = np.log1p(n[of])
-    return Classifier(vocab, *_train(table[kinds == 1], table[kinds == 0], prior))
+            words, owners = _features(texts_of(batch, "text"))
+            kinds = batch.column("kind").to_numpy()
+            words, at = np.unique(words, return_inverse=True)
+            pairs = np.unique(at * len(kinds) + owners)  # a text counts once for each of its words
+            at, kind = pairs // max(1, len(kinds)), kinds[pairs % max(1, len(kinds))]
+            counts = [pa.array(np.bincount(at[kind == k], minlength=len(words))) for k in (1, 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *counts], names=["word", "toxic", "other"])
+
+    counts = texts.mapInArrow(seen, "word long, toxic long, other long")
+    counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    usual = (F.col("other") + 0.5) / (of_other + 1)
+    strength = F.abs(F.col("toxic") / of_toxic - usual) / F.sqrt(usual * (1 - usual) / of_toxic)
+    best = counts.where(F.col("toxic") >= min(3, of_toxic)).orderBy(strength.desc(), "word").limit(vocabulary)
+    vocab = np.sort(np.array([r["word"] for r in best.collect()], np.int64).view(np.uint64))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            found = []
+            for text in texts_of(batch, "text"):
+                words = _features([text])[0]
+                at = np.searchsorted(vocab, words)
+                known = at[vocab[np.minimum(at, len(vocab) - 1)] == words] if len(vocab) else at[:0]
+                found.append(np.log1p(np.bincount(known, minlength=len(vocab))).astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array(found, pa.binary())], names=["kind", "row"])
+
+    table = texts.mapInArrow(rows, "kind int, row binary").toArrow()
+    kinds = table["kind"].to_numpy()
+    values = np.frombuffer(b"".join(table["row"].to_pylist()), np.float32).reshape(len(kinds), -1)
+    return Classifier(vocab, *_train(values[kinds == 1], values[kinds == 0], prior))
 
 
 def scored(docs: DataFrame, model: Classifier, text_col: str = "text", out: str = "score") -> DataFrame:
