@@ -110,8 +110,8 @@ def without_repeated_runs(
     keep = F.flatten(
         F.transform(gaps, lambda g: F.concat(F.array_repeat(F.lit(True), g["after"] - g["before"] - 1), F.array(F.lit(False))))
     )
-    gone = gone.select("id", "body", F.size("gone").alias("_removed"), keep.alias("_keep"))
-    joined = docs.join(gone, docs["_id"].eqNullSafe(gone["id"]) & (docs["_body"] == gone["body"]), "left")
+    gone = gone.select(F.col("id").alias("_of"), F.col("body").alias("_hash"), F.size("gone").alias("_removed"), keep.alias("_keep"))
+    joined = docs.join(gone, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_body") == F.col("_hash")), "left")
     lines = F.split(text_col, "\n")
     left = F.array_join(F.filter(lines, lambda _, i: F.coalesce(F.get("_keep", i), F.lit(True))), "\n")
     counts = {

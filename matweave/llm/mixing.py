@@ -39,7 +39,7 @@ def targets(sizes: Sequence[float], weights: Sequence[float], most: float) -> li
         share = left / sum(weights[i] for i in free)
         over = [i for i in free if share * weights[i] > most * sizes[i]]
         for i in over or free:
-            out[i] = most * sizes[i] if over else share * weights[i]
+            out[i] = float(most * sizes[i]) if over else share * weights[i]
         left -= sum(out[i] for i in over)
         free = [i for i in free if i not in over] if over else []
     return out
