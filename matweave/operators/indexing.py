@@ -32,6 +32,6 @@ def dense_ids(keys: DataFrame, group: str, key: str, id_col: str = "id") -> Data
     )
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = placed.join(F.broadcast(offsets.select("_part", group, "_offset", "_first")), ["_part", group])
+    numbered = placed.join(offsets.select("_part", group, "_offset", "_first"), ["_part", group])
     ident = F.col("_offset") + F.col("_row") - F.col("_first")
     return numbered.select(group, key, ident.cast("bigint").alias(id_col))

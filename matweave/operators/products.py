@@ -349,36 +349,16 @@ def transpose(a: DataFrame) -> DataFrame:
     return a.select(F.col("j").alias("i"), F.col("i").alias("j"), *others)
 
 
-def distinct_count_sketch(
-    a: DataFrame, b: DataFrame, k: int = 1024, seed: int = 7, policy: SkewPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Estimated number of distinct rows in each column of ``A . B``, per column ``j``.
-
-    Column ``j`` of the product has a nonzero row ``i`` exactly when some inner
-    index ``k`` links an entry ``A[i, k]`` to ``B[k, j]``; its row set is the union
-    of the row sets of ``A``'s columns that meet ``j``.  Each row gets a 64-bit
-    hash; every inner index keeps the ``k`` smallest hashes of its rows (a
-    bottom-k sketch), the sketches are joined to ``B``'s entries and merged per
-    output column.  A column with fewer than ``k`` distinct hashes is counted
-    exactly, a larger one is estimated as ``(k - 1) / u_k`` from the k-th smallest
-    hash scaled to (0, 1), with relative error about ``1 / sqrt(k - 2)``.  The
-    work per ``B`` entry is at most ``k`` rows, so the product is never formed.
-
-    Returns ``j``, ``estimate`` (double) and ``exact`` (whether it is a count).
+def distinct_count_sketch(a: DataFrame, b: DataFrame, lg_k: int = 15, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Estimated number of distinct rows in each column of ``A . B``: ``j, estimate``.
+
+    Column ``j`` of the product has a row ``i`` exactly when some inner index ``k``
+    links an entry ``A[i, k]`` to ``B[k, j]``.  Every inner index keeps a sketch of
+    its rows; the sketches are joined to ``B``'s entries and united per column.
+    Both steps combine within tasks first, and the product is never formed.  The
+    relative error is about ``1.04 / sqrt(2 ** lg_k)``, 0.6% by default.
     """
-    h = F.shiftrightunsigned(F.xxhash64(F.col("i"), F.lit(seed)), 11)
-    rows = a.select(F.col("j").alias("k"), h.alias("h")).distinct()
-    by_k = Window.partitionBy("k").orderBy("h")
-    sketch = rows.withColumn("_r", F.row_number().over(by_k)).where(F.col("_r") <= k).drop("_r")
+    sketch = a.groupBy(F.col("j").alias("k")).agg(F.hll_sketch_agg("i", lg_k).alias("rows"))
     cols = b.select(F.col("i").alias("bk"), "j").distinct()
-    linked = skew_join(sketch, cols, "k", "bk", "inner", policy).select("j", "h").distinct()
-    by_j = Window.partitionBy("j").orderBy("h")
-    bottom = linked.withColumn("_r", F.row_number().over(by_j)).where(F.col("_r") <= k)
-    per_col = bottom.groupBy("j").agg(F.count(F.lit(1)).alias("n"), F.max("h").alias("hk"))
-    u = (F.col("hk") + 1) / F.lit(float(2**53))
-    exact = F.col("n") < k
-    return per_col.select(
-        "j",
-        F.when(exact, F.col("n").cast("double")).otherwise((k - 1) / u).alias("estimate"),
-        exact.alias("exact"),
-    )
+    linked = skew_join(sketch, cols, "k", "bk", "inner", policy)
+    return linked.groupBy("j").agg(F.hll_sketch_estimate(F.hll_union_agg("rows")).cast("double").alias("estimate"))

@@ -284,32 +284,28 @@ def top_cells_global(spark: SparkSession, base_dir: str) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "i", "j", "v")
 
 
-def approx_product_cell_count(spark: SparkSession, base_dir: str, k: int = 1024) -> DataFrame:
+def approx_product_cell_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of cells of ``M . N`` and the exact number of partial products.
 
-    Cells come from a bottom-k sketch per output column (exact for columns with
-    fewer than ``k`` rows); partial products from per-index entry counts.
+    Cells come from a sketch of each output column's rows; partial products from
+    per-index entry counts.
     """
     ops = operands(spark, base_dir, "approx_product_cell_count", ["M", "N"])
     m, n = ops["M"], ops["N"]
-    estimate = distinct_count_sketch(m, n, k=k).agg(F.coalesce(F.sum("estimate"), F.lit(0.0)).alias("cells_estimate"))
+    estimate = distinct_count_sketch(m, n).agg(F.coalesce(F.sum("estimate"), F.lit(0.0)).alias("cells_estimate"))
     terms = key_counts(m, n, "j", "i").agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("terms"))
     return estimate.select("cells_estimate", terms.scalar().alias("terms"))
 
 
-def product_split_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+def product_split_plan(spark: SparkSession, base_dir: str, rows_per_task: int = 1000) -> DataFrame:
     """How the join of ``M . N`` is split across tasks: its heavy inner indices.
 
-    The per-task budget is the library default (one million rows) or, for
-    small inputs, a quarter of an even share of all entries per core, so the
-    report shows which inner indices dominate at any size.  One row per heavy
-    index: M and N entries, partial products and the bucket grid.
+    An index is heavy when it has more than ``rows_per_task`` entries on a side or
+    fifty times as many partial products.  One row per heavy index: M and N
+    entries, partial products and the bucket grid.
     """
     ops = operands(spark, base_dir, "product_split_plan", ["M", "N"])
-    total = ops["M"].count() + ops["N"].count()
-    share = max(1, total // (4 * spark.sparkContext.defaultParallelism))
-    budget = min(DEFAULT_POLICY.rows_per_task, share)
-    policy = SkewPolicy(rows_per_task=budget, pairs_per_task=budget * 50)
+    policy = SkewPolicy(rows_per_task=rows_per_task, pairs_per_task=rows_per_task * 50)
     plan = split_plan(ops["M"], ops["N"], "j", "i", policy)
     return plan.select(
         "k",

@@ -13,6 +13,8 @@ normally and Spark's own size check decides whether to broadcast them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,41 +95,43 @@ def orphan_stage_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return tagged.where(F.coalesce(orphaned, F.lit(False))).select("path", "run_id", "attempt", "lines")
 
 
-def _existing_runs(spark: SparkSession, path: str) -> list[int]:
-    """Run ids that already have an output folder ``run_id=<n>`` under ``path``."""
+def _finished_writes(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` whose write was committed as a whole."""
     if not path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
-    done = []
-    for st in root.getFileSystem(conf).listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("run_id="):
-            done.append(int(name.split("=", 1)[1]))
-    return done
+    folders = [st.getPath().toString() for st in root.getFileSystem(conf).listStatus(root) if st.isDirectory()]
+    return sorted(f for f in folders if path_exists(spark, f"{f}/_SUCCESS"))
 
 
 def resume_runs(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     """Finish staged runs from their chosen attempt's stored terms.
 
-    Writes each finished run's cell sums to ``out/sums/run_id=<n>`` (runs whose
-    folder exists are skipped) and the runs without a successful attempt to
-    ``out/recompute``; returns all finished runs' sums under ``out/sums``.
+    Each call writes the cell sums of the runs that no earlier call finished to a
+    folder of its own under ``out/sums``; folders left half-written by a crash don't
+    count.  Runs without a successful attempt go to ``out/recompute``.  Returns all
+    finished runs' sums.
     """
+    kinds = "i long, j long, v double, run_id long"
     runs = run_log(spark, base_dir)
     chosen = chosen_attempts(runs)
     runs.select("run_id").distinct().join(chosen, "run_id", "left_anti").write.mode("overwrite").parquet(
         f"{out}/recompute"
     )
-    done = _existing_runs(spark, f"{out}/sums")
-    todo = chosen.where(~F.col("run_id").isin(done)) if done else chosen
-    lines = keyed_entries(spread_scan(read_table(spark, base_dir, "keyed_lines"), "line_id"), ("run_id", "attempt"))
-    used = lines.join(todo.withColumnRenamed("chosen", "attempt"), ["run_id", "attempt"], "left_semi")
+    done = _finished_writes(spark, f"{out}/sums")
+    todo = chosen
+    if done:
+        todo = chosen.join(spark.read.schema(kinds).parquet(*done).select("run_id").distinct(), "run_id", "left_anti")
+    # Lines of other attempts leave before any line is parsed.
+    lines = read_table(spark, base_dir, "keyed_lines")
+    lines = lines.join(todo.withColumnRenamed("chosen", "attempt"), ["run_id", "attempt"], "left_semi")
+    used = keyed_entries(spread_scan(lines, "line_id"), ("run_id",))
     sums = used.groupBy("run_id", "i", "j").agg(F.sum("v").alias("v"))
-    sums.write.mode("append").partitionBy("run_id").parquet(f"{out}/sums")
-    written = spark.read.schema("i long, j long, v double, run_id long").parquet(f"{out}/sums")
-    return written.select(F.col("run_id").cast("bigint"), "i", "j", "v")
+    new = f"{out}/sums/{uuid.uuid4().hex}"
+    sums.write.parquet(new)
+    return spark.read.schema(kinds).parquet(*done, new).select("run_id", "i", "j", "v")
 
 
 def resume_staged_product(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,14 +47,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for files the jobs write.
 
     Taken from the context's checkpoint folder or ``spark.checkpoint.dir``.  When
-    neither is set, a folder inside the SQL warehouse (shared storage by
-    definition) is used and registered as the checkpoint folder.
+    neither is set, a local session uses a folder inside the SQL warehouse and
+    registers it as the checkpoint folder; on a cluster this is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if sc.master.split("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             root = warehouse.rstrip("/") + "/matweave-work"
         sc.setCheckpointDir(root)

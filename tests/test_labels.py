@@ -20,7 +20,7 @@ def test_odd_tables_match_reference_sql(spark, check_sql, odd_dir, job, sql):
 
 
 def test_near_miss_labels_brute_force(spark, odd_dir):
-    from conftest import duck
+    from table_checks import duck
 
     con = duck(odd_dir)
     lines = con.execute("SELECT matrix, line FROM coo_lines WHERE matrix IN ('LM', 'LN')").fetchall()

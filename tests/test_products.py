@@ -50,7 +50,7 @@ def test_cell_count_estimate_within_two_percent(spark, small_dir, mid_dir, which
 
 def test_frobenius_norm_counts(spark, odd_dir):
     """Zero tests on float sums depend on summation order; allow near-zero cells."""
-    from conftest import duck
+    from table_checks import duck
 
     got = P.frobenius_norm_of_product(spark, odd_dir).collect()[0]
     con = duck(odd_dir)
@@ -73,7 +73,7 @@ def _tied(a, b):
 def test_top_cells_tie_aware(spark, odd_dir, job, sql, group):
     """Float sums of equal cells can differ in the last bit with summation order,
     so cells whose values tie within 1e-9 may trade ranks; values per rank must match."""
-    from conftest import duck
+    from table_checks import duck
 
     got = job(spark, odd_dir)
     con = duck(odd_dir)
