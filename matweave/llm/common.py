@@ -43,7 +43,7 @@ def totals_before(rows: DataFrame, order: Sequence[str], amount: str, out: str)
     return placed.join(bases, "_part").withColumn(out, total.cast("long")).drop("_part", "_base")
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of ``column`` hold about ``most`` bytes each.
 
     A single longer text makes a batch of its own, so texts stay whole.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Texts are hashed in slices of about this many bytes.
-SLICE = 1 << 21
+SLICE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.full(SLICE, _BASE, np.uint64))
 _INVERSES = np.cumprod(np.full(SLICE, pow(_BASE, -1, 1 << 64), np.uint64))
