@@ -73,11 +73,8 @@ def mixed(
     goals = targets([n for _, n in totals], [weights[i % len(weights)] for i in range(len(totals))], most)
     plan = {}
     for (source, size), goal in zip(totals, goals):
-        whole = min(most, math.floor(goal / size + 1e-9)) if size else 0
-        rest = max(0.0, goal - whole * size)
-        part = min(max(rest / size, 1e-9), 1 - 1e-9) if size else 0.5
-        plan[source] = {"_source": source, "_source_size": size, "_target": goal, "_whole": whole, "_rest": rest}
-        plan[source] |= {"_part": part / (1 - part), "_last": STEPS, "_before": 0, "_cut": -1.0, "_fill": None}
+        plan[source] = {"_source": source, "_source_size": size, "_target": goal, "_whole": 0, "_rest": 0.0}
+        plan[source] |= {"_part": 1.0, "_last": STEPS, "_before": 0, "_cut": -1.0, "_fill": None}
 
     chance = (F.shiftrightunsigned("_key", 11) + 0.5) / float(1 << 53)
     rank = chance / (1 - chance) / (F.col("_part") * F.col("_odds"))
@@ -91,6 +88,14 @@ def mixed(
         df = df.withColumn("_rank", rank).withColumn("_step", F.floor(F.col("_rank") / (1 + F.col("_rank")) * STEPS))
         return df.withColumn("_first", (F.col("_size") > 0) & (F.col("_size") <= F.col("_rest")) & taken)
 
+    # Whole copies and missing words, without documents that are longer than the target.
+    able = ranked(rows).where("_size > 0 and _size <= _target").groupBy("_source").agg(F.sum("_size"))
+    for source, size in able.collect():
+        goal = plan[source]["_target"]
+        whole = min(most, math.floor(goal / size + 1e-9))
+        rest = max(0.0, goal - whole * size) if whole < most else 0.0
+        part = min(max(rest / size, 1e-9), 1 - 1e-9)
+        plan[source] |= {"_whole": whole, "_rest": rest, "_part": part / (1 - part)}
     # The step in which a source's sum passes the missing words.
     sums = ranked(rows).where("_first").groupBy("_source", "_rest", "_step").agg(F.sum("_size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("_source").orderBy("_step"))
@@ -114,7 +119,8 @@ def mixed(
         plan[source]["_fill"] = best[1]
 
     more = F.coalesce((F.col("_first") | (F.col("_key") == F.col("_fill"))).cast("int"), F.lit(0))
-    copies = F.when(F.col("_size") > 0, F.least(F.col("_whole") + more, F.lit(most))).otherwise(0)
+    whole = F.when(F.col("_size") <= F.col("_target"), F.col("_whole")).otherwise(0)
+    copies = F.when(F.col("_size") > 0, F.least(whole + more, F.lit(most))).otherwise(0)
     out = ranked(marked).withColumn("_copies", copies)
     return out.select(*docs.columns, "_size", "_source_size", "_target", "_copies")
 
