@@ -27,7 +27,7 @@ _CODES = byte_codes(b"\0")
 def parse(text: str, known: set[str], phrase: str = "") -> tuple[list[str], str]:
     """Phrases of ``text`` that aren't in ``known`` yet (and now are), and the begun last one."""
     found = []
-    for letter in text:
+    for letter in text.replace("\0", "\ufffe"):  # phrases are hashed between zero bytes
         phrase += letter
         if phrase not in known:
             known.add(phrase)
@@ -38,7 +38,7 @@ def parse(text: str, known: set[str], phrase: str = "") -> tuple[list[str], str]
 
 def smallest(phrases: list[str]) -> np.ndarray:
     """The smallest 32-bit hashes of the phrases, ascending."""
-    texts = "\0".join(p.replace("\0", "\ufffe") for p in phrases).encode("utf-8", "surrogatepass")
+    texts = "\0".join(phrases).encode("utf-8", "surrogatepass")
     found = np.unique(word_hashes([texts], _CODES)[0] >> np.uint64(32)) if phrases else np.empty(0, np.uint64)
     return found[:HASHES]
 
