@@ -15,19 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from matweave.llm.common import small_batches
-from matweave.llm.hashing import byte_codes, word_hashes
 
 #: Hashes in a fingerprint; estimates are off by about 1 / sqrt(HASHES) at most.
 HASHES = 64
-_CODES = byte_codes(b"\0")
 
 
 def parse(text: str, known: set[str], phrase: str = "") -> tuple[list[str], str]:
     """Phrases of ``text`` that aren't in ``known`` yet (and now are), and the begun last one."""
     found = []
-    for letter in text.replace("\0", "\ufffe"):  # phrases are hashed between zero bytes
+    for letter in text:
         phrase += letter
         if phrase not in known:
             known.add(phrase)
@@ -38,9 +37,9 @@ def parse(text: str, known: set[str], phrase: str = "") -> tuple[list[str], str]
 
 def smallest(phrases: list[str]) -> np.ndarray:
     """The smallest 32-bit hashes of the phrases, ascending."""
-    texts = "\0".join(phrases).encode("utf-8", "surrogatepass")
-    found = np.unique(word_hashes([texts], _CODES)[0] >> np.uint64(32)) if phrases else np.empty(0, np.uint64)
-    return found[:HASHES]
+    hashes = np.fromiter(map(xxh32_intdigest, phrases), np.uint32, len(phrases))
+    hashes.sort()
+    return np.unique(hashes[: 2 * HASHES])[:HASHES]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
