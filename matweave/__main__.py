@@ -1,7 +1,10 @@
-"""Command line: list the jobs or run one and write its result as Parquet.
+"""Command line: list the jobs, run one over tables, or multiply two text folders.
 
     python -m matweave list
     python -m matweave run matmul_text --tables /data/tables --out /data/out/product
+    python -m matweave multiply /data/m /data/n /data/out/mn
+    python -m matweave multiply /data/m /data/n /data/out/mn --form staged --stage /data/stage/mn
+    python -m matweave multiply /data/m /data/n /data/out/mn --form bounded --shape 1000 5000 300
     spark-submit --py-files matweave.zip -m matweave run ...   (or a driver script calling main())
 
 A job is any public function in ``matweave.plans`` that takes ``(spark, base_dir)``
@@ -20,6 +23,8 @@ import pkgutil
 from pyspark.sql import DataFrame
 
 import matweave.plans
+from matweave.operators.bounded import Shape
+from matweave.plans.text_products import FORMS, multiply_text
 
 
 def jobs() -> dict[str, object]:
@@ -47,6 +52,14 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding the <table>.parquet inputs")
     run.add_argument("--out", required=True, help="folder for the result (must not exist)")
+    times = sub.add_parser("multiply", help="multiply two folders of i,j,v text lines")
+    times.add_argument("left", help="text folder of the left matrix")
+    times.add_argument("right", help="text folder of the right matrix")
+    times.add_argument("out", help="folder for the product's text lines (must not exist)")
+    times.add_argument("--form", choices=FORMS, default="plain")
+    times.add_argument("--stage", help="staged form: folder that keeps the partial products (must not exist)")
+    times.add_argument("--shape", nargs=3, type=int, metavar=("M", "N", "P"), help="bounded form: M x N times N x P")
+    times.add_argument("--prefix", default="part", help="beginning of the output files' names")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -55,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
             summary = (inspect.getdoc(fn) or "").split("\n")[0]
             print(f"{name:36s} {summary}")
         return
-    if args.job not in registry:
+    if args.command == "run" and args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see `python -m matweave list`")
     from pyspark.sql import SparkSession
 
@@ -64,6 +77,10 @@ def main(argv: list[str] | None = None) -> None:
         from matweave.session import local_session
 
         spark = local_session()
+    if args.command == "multiply":
+        shape = Shape(*args.shape) if args.shape else None
+        multiply_text(spark, args.left, args.right, args.out, args.form, args.stage, shape, args.prefix)
+        return
     registry[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
 
 

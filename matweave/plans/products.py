@@ -28,6 +28,7 @@ from matweave.session import fresh_dir, path_exists, touch
 from matweave.sources.tables import coordinate_lines, materialized_entries
 from matweave.sources.text import (
     read_coo,
+    read_coo_nullable,
     read_keyed,
     read_positioned_coo,
     write_coo,
@@ -111,19 +112,6 @@ def gram_of_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return gram.select(F.col("i").alias("j1"), F.col("j").alias("j2"), "v")
 
 
-
-def _numeric_nullable(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``i,j,v`` lines whose empty fields stand for null."""
-    parts = F.split(F.col("value"), ",", -1)
-
-    def field(n: int, kind: str):
-        f = F.get(parts, n)
-        return F.when(f != "", f.cast(kind))
-
-    raw = spark.read.text(path)
-    return raw.select(field(0, "bigint").alias("i"), field(1, "bigint").alias("j"), field(2, "double").alias("v"))
-
-
 def outer_product(a: DataFrame, b: DataFrame, a_id: str | None = "line_id", b_id: str | None = "line_id") -> DataFrame:
     """``A . B`` plus ``(i, null, null)`` for each row of A with an unmatched entry
     and ``(null, j, null)`` for each column of B with an unmatched entry.
@@ -150,7 +138,7 @@ def matmul_outer_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     ops = operands(spark, base_dir, "matmul_outer_numeric", ["M", "N"])
     out = fresh_dir(spark, "matmul_outer_numeric")
     write_coo(outer_product(ops["M"], ops["N"]), out)
-    return _numeric_nullable(spark, out)
+    return read_coo_nullable(spark, out)
 
 
 def _product_mn(spark: SparkSession, base_dir: str) -> DataFrame:
