@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from matweave.llm.common import stored, totals_before
 
+#: Characters that a run holds at least, line ends included: blank lines and lines
+#: of up to three characters stay unless they lie in a longer run.
+LEAST = 5
+
 
 def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose ``key`` occurs more than once, with the first place ``rank`` at which it does."""
@@ -25,7 +29,7 @@ def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(groups.drop("times"), key)
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = LEAST) -> DataFrame:
     """Lines to delete, as ``id, body, line``: those in a run that also occurs earlier.
 
     ``docs`` has ``id``, ``body`` (a hash of the text) and ``text``.  A run is any
@@ -66,21 +70,22 @@ def repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     runs = runs.select(F.col("start").alias("at"), (F.col("stop") - F.col("start")).alias("lines")).distinct()
     runs = stored(runs, "line_runs")
 
-    # Double the ranked stretches while some run is longer than two of them.
+    # A single line's rank says whether it occurs earlier.  For longer runs, double the
+    # ranked stretches while some run holds two of them.
     longest = runs.agg(F.max("lines")).first()[0] or 0
-    ranks, size, later = kept.select("at", "rank"), 1, []
-    while size <= longest:
+    ranks, size = kept.select("at", "rank"), 1
+    later = [runs.where("lines = 1").join(ranks, "at").where("rank < at").select("at", "lines")]
+    while 2 * size <= longest:
+        second = ranks.select((F.col("at") - size).alias("at"), F.col("rank").alias("second"))
+        pairs = ranks.withColumnRenamed("rank", "head").join(second, "at")
+        ranks = _repeated(pairs, ["head", "second"]).select("at", "rank").checkpoint()
+        size *= 2
         own = runs.where(F.col("lines").between(size, 2 * size - 1))
         second = ranks.select((F.col("at") + size).alias("next"), F.col("rank").alias("second"))
         ends = own.join(ranks, "at").withColumn("next", F.col("at") + F.col("lines"))
         both = ends.join(second, "next").select("at", "lines", "rank", "second")
         groups = both.groupBy("lines", "rank", "second").agg(F.min("at").alias("first"))
         later.append(both.join(groups, ["lines", "rank", "second"]).where("first < at").select("at", "lines").checkpoint())
-        if 2 * size <= longest:
-            second = ranks.select((F.col("at") - size).alias("at"), F.col("rank").alias("second"))
-            pairs = ranks.withColumnRenamed("rank", "head").join(second, "at")
-            ranks = _repeated(pairs, ["head", "second"]).select("at", "rank").checkpoint()
-        size *= 2
 
     copies = kept.select("at").limit(0).withColumn("lines", F.lit(0).cast("long"))
     for found in later:
@@ -92,7 +97,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
 
 
 def without_repeated_runs(
-    docs: DataFrame, min_chars: int = 200, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_chars: int = LEAST, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with ``text_col`` freed of repeated runs, ``_lines`` and ``_removed`` (numbers of lines).
 

@@ -85,7 +85,8 @@ def test_chat_layouts_and_hostile_texts(spark):
     assert chat.format_report(by_turn.limit(0)).collect() == []
 
 
-def test_line_runs(docs, rows, none):
+@pytest.mark.parametrize("least", [5, 100])
+def test_line_runs(docs, rows, none, least):
     texts = sorted({(r[0] is not None, r[0] or 0, r[1]) for r in rows if r[1] is not None}, key=str)
     texts.sort(key=lambda t: t[:2])
     lines, gone = [t[2].split("\n") for t in texts], {}
@@ -96,16 +97,23 @@ def test_line_runs(docs, rows, none):
                     n = 0
                     while max(i + n - len(later), j + n - len(earlier)) < 0 and later[i + n] == earlier[j + n]:
                         n += 1
-                    if sum(len(x) + 1 for x in later[i : i + n]) >= 100:
+                    if sum(len(x) + 1 for x in later[i : i + n]) >= least:
                         gone.setdefault(texts[a], set()).update(range(i, i + n))
     left = {t[:2] + (t[2],): "\n".join(x for i, x in enumerate(l) if i not in gone.get(t, ())) for t, l in zip(texts, lines)}
     want = [(r[0], None if r[1] is None else left[(r[0] is not None, r[0] or 0, r[1])]) for r in rows]
-    got = line_runs.without_repeated_runs(docs, min_chars=100)
+    got = line_runs.without_repeated_runs(docs, min_chars=least)
     assert got.columns == [*docs.columns, "_lines", "_removed"]
     assert sorted(map(tuple, got.select("doc_id", "text").collect()), key=key) == sorted(want, key=key)
     assert line_runs.line_report(none).collect() == []
 
 
+def test_short_repeated_lines(spark):
+    texts = ["one short line\n\nof its own", "another text\n\none short line\n}", "}\n\nthe last"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(tuple(r) for r in line_runs.line_report(frame).collect())
+    assert found == [(0, texts[0], 3, 0), (1, "another text\n\n}", 4, 1), (2, texts[2], 3, 0)]
+
+
 def test_mixing(docs, none):
     assert mixing.targets([10, 10, 100], [5, 2, 1], 3) == [30, 30, 60]
     found = mixing.mix_report(docs).toPandas()
