@@ -32,10 +32,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates; documents without an id stay."""
-    classes = near_duplicates(docs).where("component_id is not null").select("doc_id", "component_id")
-    later = classes.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each class of near duplicates: that of the smallest id, rows without an id last."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    classes = near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    members = rows.select("_row", "doc_id").join(classes, "_row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first._row").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -278,3 +278,12 @@ def test_pipeline_stages(spark, docs, none, tmp_path, tokenizer):
             kept.count()
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_one_row_of_each_class_stays(spark):
+    import corpus_pipeline
+
+    say = lambda c: " ".join(f"{c}{i}" for i in range(50))
+    rows = [(1, say("a")), (1, say("a")), (5, say("b")), (5, say("a")), (None, say("c")), (None, say("c")), (7, say("b"))]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=key) == [(None, say("c")), (1, say("a")), (5, say("b"))]
