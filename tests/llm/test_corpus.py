@@ -184,6 +184,17 @@ def test_repeated_passages(docs, rows, none):
     assert repeats.repeat_report(none).collect() == []
 
 
+def test_repeats_of_a_text_with_a_huge_word(spark):
+    before, after = ([f"{side}{i}" for i in range(n)] for side, n in (("a", 130_000), ("b", 110_000)))
+    text = " ".join([*before, "x" * 200_000, *after])  # the word lies across byte 1,048,575
+    assert len(" ".join(before)) < 1_048_575 < len(" ".join(before)) + 200_000
+    rows = [(0, " ".join(after[50:80])), (1, text), (2, text)]
+    found = sorted(tuple(r) for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    n = len(before) + 1 + len(after)
+    left = " ".join([*before, "x" * 200_000, *after[:50], *after[80:]])
+    assert found == [(0, 30, 0, rows[0][1]), (1, n, 30, left), (2, n, n, "")]
+
+
 def test_phrase_fingerprints(docs, rows, none):
     order = sorted(((r[0], r[1] or "") for r in rows), key=lambda r: (r[0] is not None, r))
     want = []
