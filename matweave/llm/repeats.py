@@ -5,6 +5,10 @@ hash of the short word groups in it.  Equal windows have equal anchors, and neig
 mostly share theirs, so a stretch of windows travels as one row to the task of its
 anchor.  Windows meet all their equals there, and the first occurrence stays.
 Windows are told apart by the 64 bits of the anchor and 48 bits of their own hash.
+
+Anchors of very many stretches, as of a licence text, would fill a task.  Their windows
+travel one by one: partial minima find each one's first place, and a join that splits
+frequent windows brings it back to the copies.
 """
 
 from __future__ import annotations
@@ -16,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matweave.llm.common import small_batches, texts_of
+from matweave.llm.common import small_batches, stored, texts_of
 from matweave.llm.hashing import byte_codes, mixed_bits, word_hashes
+from matweave.operators.products import SkewPolicy, skew_join
 
 #: Words end at ASCII white space; every other byte counts.
 _CODES = byte_codes(b" \t\n\v\f\r")
 #: Words in the groups that serve as anchors.
 GROUP = 5
+#: Stretches of one anchor that meet in one task, at most about.
+MEET = 10_000
 
 
 def _joint(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -73,7 +80,32 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, "anchor long, id long, size int, start int, windows binary")
 
 
-def _later_copies(stretches: DataFrame, length: int) -> DataFrame:
+def common_anchors(stretches: DataFrame, most: int) -> DataFrame:
+    """Anchors of more than about ``most`` stretches, counted on a sample if that is large."""
+    share = min(1.0, 100 / most)
+    anchors = stretches.select("anchor")
+    anchors = anchors.sample(share, seed=11) if share < 1 else anchors
+    return stored(anchors.groupBy("anchor").count().where(F.col("count") > share * most).select("anchor"), "common_anchors")
+
+
+def _later_windows(stretches: DataFrame, length: int, most: int) -> DataFrame:
+    """Like ``_later_copies``, with a row for each window and no task that gets all of an anchor."""
+    place = F.explode(F.sequence(F.lit(0), (F.octet_length("windows") / 6).cast("int") - 1)).alias("place")
+    rows = stretches.select("*", place).select(
+        F.struct("anchor", F.substring("windows", 6 * F.col("place") + 1, F.lit(6)).alias("hash")).alias("window"),
+        "id",
+        "size",
+        (F.col("start") + F.col("place")).alias("start"),
+    )
+    firsts = rows.groupBy(F.col("window").alias("equal")).agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("times"))
+    firsts = firsts.where("times > 1").drop("times")
+    policy = SkewPolicy(rows_per_task=10 * most)
+    found = skew_join(rows, firsts, "window", "equal", policy=policy, spread_left=["id", "start"], spread_right=["first"])
+    found = found.where("first.id < id or first.start < start")
+    return found.select("id", "size", "start", (F.col("start") + length).alias("stop"))
+
+
+def _later_copies(stretches: DataFrame, length: int, most: int) -> DataFrame:
     """Words that lie in a window with an earlier equal: ``id, size, start, stop``."""
 
     def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -118,22 +150,32 @@ def _later_copies(stretches: DataFrame, length: int) -> DataFrame:
         if rest:
             yield compare(rest)
 
-    sorted_rows = stretches.repartition("anchor").sortWithinPartitions("anchor")
-    return sorted_rows.mapInArrow(meet, "id long, size int, start int, stop int")
+    common = common_anchors(stretches, most)
+    split = not common.isEmpty()
+    rare = stretches.join(common, "anchor", "left_anti") if split else stretches
+    sorted_rows = rare.repartition("anchor").sortWithinPartitions("anchor")
+    found = sorted_rows.mapInArrow(meet, "id long, size int, start int, stop int")
+    if split:
+        often = stored(stretches.join(common, "anchor", "left_semi"), "common_stretches")
+        found = found.unionByName(_later_windows(often, length, most))
+    return found
 
 
-def without_repeats(docs: DataFrame, length: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(
+    docs: DataFrame, length: int = 20, id_col: str = "doc_id", text_col: str = "text", most: int = MEET
+) -> DataFrame:
     """Remove every word in a window of ``length`` words that also starts earlier.
 
     Earlier means a smaller id, or a smaller place in the same document; windows are
     judged on the texts as given.  Returns ``doc_id, n_words, n_removed`` and ``text``,
     the words that are left, joined by one space.  Null texts have no words, null ids
     sort first, and rows with equal ids don't remove each other's words at equal places.
+    ``most`` bounds the stretches of one anchor that a task compares, not the result.
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).alias("size")
     rows = docs.select(key.alias("id"), size, F.coalesce(text_col, F.lit("")).alias("text"))
-    spans = _later_copies(_stretches(rows, length), length)
+    spans = _later_copies(_stretches(rows, length), length, most)
     spans = spans.groupBy("id", "size").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -164,7 +164,8 @@ def test_token_files_round_trip(docs, rows, none, tokenizer):
     assert token_files.token_file_offsets(none, tokenizer).collect() == []
 
 
-def test_repeated_passages(docs, rows, none):
+@pytest.mark.parametrize("most", [repeats.MEET, 3])
+def test_repeated_passages(docs, rows, none, most):
     first, want = {}, []
     place = lambda r: -1 if r[0] is None else r[0]
     for r in rows:
@@ -179,11 +180,22 @@ def test_repeated_passages(docs, rows, none):
             if first[tuple(words[i : i + 20])] < (place(r), i):
                 gone.update(range(i, i + 20))
         want.append((r[0], len(words), len(gone), b" ".join(w for i, w in enumerate(words) if i not in gone).decode()))
-    found = [tuple(r) for r in repeats.without_repeats(docs).collect()]
+    found = [tuple(r) for r in repeats.without_repeats(docs, most=most).collect()]
     assert sorted(found, key=key) == sorted(want, key=key)
     assert repeats.repeat_report(none).collect() == []
 
 
+def test_common_passages_are_split(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = spark.range(200).select(F.col("id").alias("doc_id"), F.concat(F.lit(passage + " end"), "id").alias("text"))
+    groups = []
+    split = repeats._later_windows
+    monkeypatch.setattr(repeats, "_later_windows", lambda rows, *a: groups.append(rows.groupBy("anchor").count().collect()) or split(rows, *a))
+    found = {r["doc_id"]: (r["n_removed"], r["text"]) for r in repeats.without_repeats(texts, most=50).collect()}
+    assert groups and all(r["count"] == 200 for r in groups[0])
+    assert found == {i: (30, f"end{i}") if i else (0, passage + " end0") for i in range(200)}
+
+
 def test_repeats_of_a_text_with_a_huge_word(spark):
     before, after = ([f"{side}{i}" for i in range(n)] for side, n in (("a", 130_000), ("b", 110_000)))
     text = " ".join([*before, "x" * 200_000, *after])  # the word lies across byte 1,048,575
