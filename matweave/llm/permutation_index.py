@@ -2,7 +2,7 @@
 
 A few vectors serve as pivots.  Every vector is described by the order in which it
 finds the pivots near, and posted in the file of its nearest one.  A query reads the
-files of the pivots nearest to it, ranks what it finds by the footrule distance of
+files of the pivots nearest to it, and more if these hold few vectors, ranks what it finds by the footrule distance of
 the two orders (how far each pivot's place moves), and computes the inner product
 for the best ranked only.
 
@@ -75,7 +75,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
             files, by_pivot = orders.argmin(axis=1), np.ascontiguousarray(orders.T)
             wanted = _matrix(block["v"]).astype(float)
             for query, vector, order in zip(block["id"].to_numpy(), wanted, places(wanted, pivots)):
-                found = np.flatnonzero((order[files] < np.ceil(READ * len(pivots))) & (ids != query))
+                near, others = order[files], ids != query
+                found = np.flatnonzero((near < np.ceil(READ * len(pivots))) & others)
+                if len(found) < 10 * k:  # read on until there are enough to score
+                    reach = np.sort(near[others])[: 10 * k].max(initial=-1)
+                    found = np.flatnonzero((near <= reach) & others)
                 lead = np.argsort(order)[:LEADING]
                 moved = np.abs(by_pivot[lead] - order[lead, None]).sum(axis=0, dtype=np.int32)[found]
                 best = np.sort(np.argsort(moved, kind="stable")[: max(10 * k, int(SCORED * len(found)))])

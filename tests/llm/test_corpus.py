@@ -151,6 +151,15 @@ def test_permutation_index(spark):
     assert permutation_index.nearest(frame.limit(0), F.lit(True)).collect() == []
 
 
+@pytest.mark.parametrize("n", [1, 15, 22])
+def test_neighbours_among_few_vectors(spark, n):
+    vectors = np.random.default_rng(4).normal(size=(n, 8))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = permutation_index.nearest(frame, F.lit(True), k=20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [min(20, n - 1)] * (n if n > 1 else 0)
+
+
 def test_token_files_round_trip(docs, rows, none, tokenizer):
     found = sorted(token_files.token_file_offsets(docs, tokenizer).collect(), key=lambda r: r["start"])
     start = 0
