@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matweave.llm import line_runs, mixing, packing, permutation_index, phrases, repeats, simhash, token_files, toxicity
+from matweave.llm import (
+    filter_audit,
+    line_runs,
+    merkle,
+    mixing,
+    packing,
+    permutation_index,
+    phrases,
+    repeats,
+    setsketch,
+    simhash,
+    token_files,
+    toxicity,
+)
 from matweave.llm.common import table
 
 
@@ -59,3 +72,18 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without windows of 20 words that occur earlier."""
     return repeats.repeat_report(table(spark, base_dir, "documents"))
+
+
+def text_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from each source, for every order in which they can run."""
+    return filter_audit.filter_audit(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents by source, and what it says of changed texts."""
+    return merkle.proof_report(table(spark, base_dir, "documents"))
+
+
+def documents_by_shared_shingles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's component of texts that share at least 85% of their five-word shingles."""
+    return setsketch.near_duplicates(table(spark, base_dir, "documents"))
