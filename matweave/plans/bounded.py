@@ -72,7 +72,7 @@ def compare_bounded_to_exact(spark: SparkSession, base_dir: str, tolerance: floa
     both_present = e.isNotNull() & b.isNotNull()
     one_nan = both_present & (F.isnan(e) != F.isnan(b))
     far = both_present & _finite(e) & _finite(b) & (F.abs(e - b) > tolerance * F.greatest(F.lit(1.0), F.abs(e)))
-    unequal_inf = both_present & _infinite(e) & _infinite(b) & (e != b)
+    unequal_inf = both_present & (_infinite(e) | _infinite(b)) & ~F.isnan(e) & ~F.isnan(b) & (e != b)
     return both.where(only_one | one_nan | far | unequal_inf).select("i", "j", "exact", "bounded")
 
 
@@ -130,5 +130,5 @@ WHERE (exact IS NULL AND (isnan(bounded) OR bounded <> 0))
    OR (exact IS NOT NULL AND bounded IS NOT NULL AND isnan(exact) <> isnan(bounded))
    OR (exact IS NOT NULL AND bounded IS NOT NULL AND isfinite(exact) AND isfinite(bounded)
        AND abs(exact - bounded) > 1e-6 * greatest(1.0, abs(exact)))
-   OR (isinf(exact) AND isinf(bounded) AND exact <> bounded)"""
+   OR ((isinf(exact) OR isinf(bounded)) AND NOT isnan(exact) AND NOT isnan(bounded) AND exact <> bounded)"""
 )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matweave.operators.audit import HUGE
+from matweave.operators.dense import top_per_group
 from matweave.operators.products import (
     DEFAULT_POLICY,
     SkewPolicy,
@@ -213,19 +215,35 @@ def matmul_two_pass_staged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trace_of_square(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trace of ``G . G`` and the number of mirrored line pairs.
+    """Trace of ``G . G`` and the number of mirrored line pairs."""
+    return mirrored_trace(operands(spark, base_dir, "trace_of_square", ["G"])["G"])
+
+
+def mirrored_trace(g: DataFrame) -> DataFrame:
+    """``trace``, the sum of ``G[i,k] . G[k,i]`` over all pairs of lines, and ``pairs``, their number.
 
     Lines are first reduced per coordinate to their sum and count (map-side), so
     the mirror join sees one row per coordinate however many copies it has:
-    ``trace = sum s(i,k) * s(k,i)`` and ``pairs = sum c(i,k) * c(k,i)``.
+    ``trace = sum s(i,k) * s(k,i)`` and ``pairs = sum c(i,k) * c(k,i)``.  Coordinates with a NaN,
+    infinite or huge value can't be summed first; there the distinct values are paired.
     """
-    g = operands(spark, base_dir, "trace_of_square", ["G"])["G"]
-    per_cell = g.groupBy("i", "j").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("c"))
-    a = per_cell.select(F.col("i").alias("ai"), F.col("j").alias("aj"), F.col("s").alias("as_"), F.col("c").alias("ac"))
-    b = per_cell.select(F.col("i").alias("bi"), F.col("j").alias("bj"), F.col("s").alias("bs"), F.col("c").alias("bc"))
+    per_cell = g.groupBy("i", "j").agg(
+        F.sum("v").alias("s"), F.count(F.lit(1)).alias("c"), F.bool_or(F.abs("v") >= HUGE).alias("huge")
+    )
+    a = per_cell.select(*[F.col(c).alias(f"a{c}") for c in per_cell.columns])
+    b = per_cell.select(*[F.col(c).alias(f"b{c}") for c in per_cell.columns])
     mirrored = a.join(b, (F.col("ai") == F.col("bj")) & (F.col("aj") == F.col("bi")))
-    agg = mirrored.agg(
-        F.sum(F.col("as_") * F.col("bs")).alias("trace"), F.sum(F.col("ac") * F.col("bc")).alias("pairs")
+    huge = F.col("ahuge") | F.col("bhuge")
+    sums = mirrored.select(F.when(~huge, F.col("as") * F.col("bs")).alias("t"), (F.col("ac") * F.col("bc")).alias("n"))
+    # Copies of a value are paired once and counted.
+    values = g.groupBy("i", "j", "v").agg(F.count("*").alias("c"))
+    odd = mirrored.where(huge).select(F.col("ai").alias("i"), F.col("aj").alias("j"))
+    x = values.join(odd, ["i", "j"], "left_semi").select("i", "j", "v", "c")
+    y = values.select(F.col("i").alias("yj"), F.col("j").alias("yi"), F.col("v").alias("yv"), F.col("c").alias("yc"))
+    paired = x.join(y, (F.col("i") == F.col("yi")) & (F.col("j") == F.col("yj")))
+    term = F.col("v") * F.col("yv") * (F.col("c") * F.col("yc"))
+    agg = sums.unionByName(paired.select(term.alias("t"), F.lit(0).cast("long").alias("n"))).agg(
+        F.sum("t").alias("trace"), F.sum("n").alias("pairs")
     )
     return agg.select(
         F.coalesce("trace", F.lit(0.0)).alias("trace"), F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs")
@@ -234,11 +252,22 @@ def trace_of_square(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def frobenius_norm_of_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frobenius norm of ``M . N`` with its number of cells and nonzero cells."""
-    cells = _product_mn(spark, base_dir)
+    ops = operands(spark, base_dir, "frobenius_norm", ["M", "N"])
+    return product_norm(join_pairs(ops["M"], ops["N"], "line_id", "line_id"))
+
+
+def product_norm(pairs: DataFrame) -> DataFrame:
+    """``norm, cells, nonzero_cells`` of the product whose terms are ``pairs``.
+
+    A cell counts as zero if it is within 1e-12 of its terms' absolute sum, so terms that
+    cancel give a zero whatever the order of summation leaves.
+    """
+    cells = pairs.groupBy("i", "j").agg(F.sum("term").alias("v"), F.sum(F.abs("term")).alias("size"))
+    finite = F.abs("v") < float("inf")
     agg = cells.agg(
         F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"),
         F.count(F.lit(1)).alias("cells"),
-        F.count(F.when(F.col("v") != 0.0, 1)).alias("nonzero_cells"),
+        F.count(F.when(~finite | (F.abs("v") > 1e-12 * F.col("size")), 1)).alias("nonzero_cells"),
     )
     return agg.select(F.coalesce("norm", F.lit(0.0)).alias("norm"), "cells", "nonzero_cells")
 
@@ -248,15 +277,18 @@ TOP_GLOBAL = 100
 
 
 def top_cells_per_row(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each row of ``M . N``, the ten cells with the largest values.
+    """For each row of ``M . N``, the ten cells with the largest values."""
+    return largest_per_row(_product_mn(spark, base_dir), TOP_PER_ROW)
 
-    ``row_number() <= 10`` over a window lets Spark keep a partial top ten per
-    row before the shuffle (window group limit), so long rows never move whole.
+
+def largest_per_row(cells: DataFrame, k: int) -> DataFrame:
+    """The ``k`` largest cells of each row, without NaN: ``i, rank, j, v``.
+
+    Values that agree in 9 decimals tie, so rounding errors of sums don't decide.  The limit
+    on the window lets Spark keep a partial top ``k`` per row before the shuffle, so long rows never move whole.
     """
-    cells = _product_mn(spark, base_dir).where(~F.isnan("v"))
-    w = Window.partitionBy("i").orderBy(F.desc("v"), F.asc("j"))
-    ranked = cells.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_PER_ROW)
-    return ranked.select("i", F.col("rank").cast("int"), "j", "v")
+    order = [F.desc(F.round("v", 9)), F.asc("j")]
+    return top_per_group(cells.where(~F.isnan("v")), "i", order, k).select("i", "rank", "j", "v")
 
 
 def top_cells_global(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -385,17 +417,21 @@ WHERE a.matrix = 'G' AND b.matrix = 'G'"""
 )
 
 FROBENIUS_NORM_OF_PRODUCT_SQL = (
-    PRODUCT
-    + """
-SELECT coalesce(sqrt(sum(v * v)), 0.0) AS norm, count(*) AS cells, count(*) FILTER (WHERE v <> 0) AS nonzero_cells
-FROM prod"""
+    ENTRIES
+    + """,
+cells AS (
+  SELECT m.i, n.j, sum(m.v * n.v) AS v, sum(abs(m.v * n.v)) AS size FROM entries m JOIN entries n ON m.j = n.i
+  WHERE m.matrix = 'M' AND n.matrix = 'N' GROUP BY m.i, n.j)
+SELECT coalesce(sqrt(sum(v * v)), 0.0) AS norm, count(*) AS cells,
+  count(*) FILTER (WHERE NOT isfinite(v) OR abs(v) > 1e-12 * size) AS nonzero_cells
+FROM cells"""
 )
 
 TOP_CELLS_PER_ROW_SQL = (
     PRODUCT
     + """
 SELECT i, CAST(rank AS INTEGER) AS rank, j, v FROM (
-  SELECT i, j, v, row_number() OVER (PARTITION BY i ORDER BY v DESC, j ASC) AS rank
+  SELECT i, j, v, row_number() OVER (PARTITION BY i ORDER BY round(v, 9) DESC, j ASC) AS rank
   FROM prod WHERE NOT isnan(v))
 WHERE rank <= 10"""
 )

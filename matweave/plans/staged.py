@@ -110,8 +110,8 @@ def resume_runs(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     """Finish staged runs from their chosen attempt's stored terms.
 
     Each call writes the cell sums of the runs that no earlier call finished to a
-    folder of its own under ``out/sums``; folders left half-written by a crash don't
-    count.  Runs without a successful attempt go to ``out/recompute``.  Returns all
+    folder of its own under ``out/sums``, with a subfolder ``run_id=<run>`` for each
+    run; folders left half-written by a crash don't count.  Runs without a successful attempt go to ``out/recompute``.  Returns all
     finished runs' sums.
     """
     kinds = "i long, j long, v double, run_id long"
@@ -120,18 +120,17 @@ def resume_runs(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     runs.select("run_id").distinct().join(chosen, "run_id", "left_anti").write.mode("overwrite").parquet(
         f"{out}/recompute"
     )
-    done = _finished_writes(spark, f"{out}/sums")
-    todo = chosen
-    if done:
-        todo = chosen.join(spark.read.schema(kinds).parquet(*done).select("run_id").distinct(), "run_id", "left_anti")
+    sums = spark.createDataFrame([], kinds)
+    for folder in _finished_writes(spark, f"{out}/sums"):
+        sums = sums.unionByName(spark.read.schema(kinds).parquet(folder))
+    todo = chosen.join(sums.select("run_id").distinct(), "run_id", "left_anti")
     # Lines of other attempts leave before any line is parsed.
-    lines = read_table(spark, base_dir, "keyed_lines")
+    lines = spread_scan(read_table(spark, base_dir, "keyed_lines"), "line_id")
     lines = lines.join(todo.withColumnRenamed("chosen", "attempt"), ["run_id", "attempt"], "left_semi")
-    used = keyed_entries(spread_scan(lines, "line_id"), ("run_id",))
-    sums = used.groupBy("run_id", "i", "j").agg(F.sum("v").alias("v"))
+    used = keyed_entries(lines, ("run_id",))
     new = f"{out}/sums/{uuid.uuid4().hex}"
-    sums.write.parquet(new)
-    return spark.read.schema(kinds).parquet(*done, new).select("run_id", "i", "j", "v")
+    used.groupBy("run_id", "i", "j").agg(F.sum("v").alias("v")).write.partitionBy("run_id").parquet(new)
+    return sums.unionByName(spark.read.schema(kinds).parquet(new)).select("run_id", "i", "j", "v")
 
 
 def resume_staged_product(spark: SparkSession, base_dir: str) -> DataFrame:

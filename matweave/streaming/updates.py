@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.functions.parsing import positive_zero
+from matweave.operators.entries import non_finite
 from matweave.operators.products import join_pairs
 from matweave.streaming.store import VersionedTable, list_names
 
@@ -66,6 +67,13 @@ def run_entry_snapshot_stream(spark: SparkSession, source: str, root: str, files
     return snap.snapshot()
 
 
+def product_at(cells: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """The cells ``i, j`` of ``A . B`` that ``cells`` lists, each from its own row and column."""
+    left = cells.join(a.select("i", F.col("j").alias("k"), F.col("v").alias("lv")), "i")
+    pairs = left.join(b.select(F.col("i").alias("k"), "j", F.col("v").alias("rv")), ["k", "j"])
+    return pairs.groupBy("i", "j").agg(F.sum(F.col("lv") * F.col("rv")).alias("v"))
+
+
 def run_incremental_product_stream(
     spark: SparkSession, source: str, root: str, left: str = "M", right: str = "N", files_per_batch: int = 4
 ) -> DataFrame:
@@ -73,8 +81,9 @@ def run_incremental_product_stream(
 
     A batch changes entries by ``dM`` and ``dN``; the product changes by
     ``dM . N_new + M_old . dN``, formed only from pairs that touch a changed
-    entry.  Entries and product are versioned by batch id; the product of batch
-    ``b`` reads the entries committed before ``b``.
+    entry.  Changed cells that are not finite are computed from the new entries instead.
+    Entries and product are versioned by batch id; the product of batch ``b`` reads the
+    entries committed before ``b``.
     """
     entries = VersionedTable(spark, f"{root}/entries", ["matrix", "i", "j"], ENTRY_SCHEMA)
     product = VersionedTable(spark, f"{root}/product", ["i", "j"], "i long, j long, v double")
@@ -94,7 +103,16 @@ def run_incremental_product_stream(
         terms = join_pairs(side(changes, left), side(new, right)).select("i", "j", "term").unionByName(
             join_pairs(side(old, left), side(changes, right)).select("i", "j", "term")
         )
-        product.upsert(batch_id, terms.groupBy("i", "j").agg(F.sum("term").alias("v")), _add)
+        kept = product.snapshot().select("i", "j", "v", F.lit(False).alias("changed"))
+        moved = terms.select("i", "j", F.col("term").alias("v"), F.lit(True).alias("changed"))
+        cells = kept.unionByName(moved).groupBy("i", "j").agg(F.sum("v").alias("v"), F.bool_or("changed").alias("changed"))
+        cells = cells.persist()
+        # Nothing can be taken back from NaN or infinity by adding, so such cells are summed anew.
+        spoiled = cells.where(F.col("changed") & non_finite(F.col("v"))).select("i", "j")
+        exact = product_at(spoiled, side(new, left), side(new, right)).withColumnRenamed("v", "exact")
+        value = F.coalesce("exact", "v").alias("v")
+        product.replace(batch_id, cells.join(exact, ["i", "j"], "left").select("i", "j", value))
+        cells.unpersist()
         changes.unpersist()
 
     _run(distinct_update_stream(spark, source, files_per_batch), merge, f"{root}/_checkpoint")
