@@ -6,14 +6,15 @@ mostly share theirs, so a stretch of windows travels as one row to the task of i
 anchor.  Windows meet all their equals there, and the first occurrence stays.
 Windows are told apart by the 64 bits of the anchor and 48 bits of their own hash.
 
-Anchors of very many stretches, as of a licence text, would fill a task.  Their windows
-travel one by one: partial minima find each one's first place, and a join that splits
-frequent windows brings it back to the copies.
+Stretches of very common anchors, as of a licence text, are dealt to several tasks by
+document.  Each task finds the first place of a window among its own; only these places
+meet again, window by window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 
 from matweave.llm.common import small_batches, stored, texts_of
 from matweave.llm.hashing import byte_codes, mixed_bits, word_hashes
-from matweave.operators.products import SkewPolicy, skew_join
 
 #: Words end at ASCII white space; every other byte counts.
 _CODES = byte_codes(b" \t\n\v\f\r")
@@ -30,6 +30,25 @@ _CODES = byte_codes(b" \t\n\v\f\r")
 GROUP = 5
 #: Stretches of one anchor that meet in one task, at most about.
 MEET = 10_000
+#: Anchors that are dealt to several tasks, at most; others meet whole.
+COMMON = 1_000_000
+
+
+@dataclass(frozen=True)
+class Common:
+    """Very common anchors: their upper 48 bits in order, and the number of tasks that share each."""
+
+    anchors: np.ndarray
+    parts: np.ndarray
+
+    def parts_of(self, anchors: np.ndarray) -> np.ndarray:
+        """How many tasks share each anchor; 0 if it isn't common."""
+        tops = anchors.view(np.uint64) >> np.uint64(16)
+        at = np.minimum(np.searchsorted(self.anchors, tops), len(self.anchors) - 1)
+        return np.where(self.anchors[at] == tops, self.parts[at], 0) if len(self.anchors) else np.zeros(len(tops), np.int64)
+
+
+NONE = Common(np.empty(0, np.uint64), np.empty(0, np.int64))
 
 
 def _joint(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -49,8 +68,11 @@ def _anchors(groups: np.ndarray, width: int) -> np.ndarray:
     return groups
 
 
-def _stretches(docs: DataFrame, length: int) -> DataFrame:
-    """Neighbouring windows with one anchor: ``anchor, id, size, start, windows`` (six bytes each)."""
+def _stretches(docs: DataFrame, length: int, common: Common = NONE) -> DataFrame:
+    """Neighbouring windows with one anchor: ``anchor, id, body, start, windows`` (six bytes each).
+
+    In common anchors, a number from the document's id takes the place of the lower 16 bits.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -73,47 +95,43 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
             bytes_ = np.ascontiguousarray(windows[own].view(np.uint8).reshape(-1, 8)[:, :6])
             ends = np.concatenate([first, [len(own)]]).astype(np.int32) * 6
             found = pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(bytes_)])
-            columns = [pa.array(anchors[first].view(np.int64)), batch.column("id").take(pa.array(owner[first]))]
-            columns += [batch.column("size").take(pa.array(owner[first])), pa.array(starts[first], pa.int32()), found]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "id", "size", "start", "windows"])
+            keys, of = anchors[first], batch.column("id").take(pa.array(owner[first]))
+            parts = common.parts_of(keys)
+            dealt = mixed_bits(of.to_numpy().view(np.uint64)) % np.maximum(parts, 1).astype(np.uint64)
+            keys = np.where(parts > 0, keys >> np.uint64(16) << np.uint64(16) | dealt, keys)
+            columns = [pa.array(keys.view(np.int64)), of]
+            columns += [batch.column("body").take(pa.array(owner[first])), pa.array(starts[first], pa.int32()), found]
+            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "id", "body", "start", "windows"])
 
-    return docs.mapInArrow(cut, "anchor long, id long, size int, start int, windows binary")
+    return docs.mapInArrow(cut, "anchor long, id long, body long, start int, windows binary")
 
 
-def common_anchors(stretches: DataFrame, most: int) -> DataFrame:
+def common_anchors(stretches: DataFrame, most: int) -> Common:
     """Anchors of more than about ``most`` stretches, counted on a sample if that is large."""
     share = min(1.0, 100 / most)
-    anchors = stretches.select("anchor")
+    anchors = stretches.select(F.shiftrightunsigned("anchor", 16).alias("anchor"))
     anchors = anchors.sample(share, seed=11) if share < 1 else anchors
-    return stored(anchors.groupBy("anchor").count().where(F.col("count") > share * most).select("anchor"), "common_anchors")
-
+    often = anchors.groupBy("anchor").count().where(F.col("count") > share * most).orderBy(F.desc("count"), "anchor")
+    rows = sorted(tuple(r) for r in often.limit(COMMON).collect())
+    found, counts = (np.array([r[n] for r in rows], np.int64) for n in (0, 1))
+    return Common(found.view(np.uint64), np.minimum(np.ceil(counts / share / most).astype(np.int64), 1 << 16))
 
-def _later_windows(stretches: DataFrame, length: int, most: int) -> DataFrame:
-    """Like ``_later_copies``, with a row for each window and no task that gets all of an anchor."""
-    place = F.explode(F.sequence(F.lit(0), (F.octet_length("windows") / 6).cast("int") - 1)).alias("place")
-    rows = stretches.select("*", place).select(
-        F.struct("anchor", F.substring("windows", 6 * F.col("place") + 1, F.lit(6)).alias("hash")).alias("window"),
-        "id",
-        "size",
-        (F.col("start") + F.col("place")).alias("start"),
-    )
-    firsts = rows.groupBy(F.col("window").alias("equal")).agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("times"))
-    firsts = firsts.where("times > 1").drop("times")
-    policy = SkewPolicy(rows_per_task=10 * most)
-    found = skew_join(rows, firsts, "window", "equal", policy=policy, spread_left=["id", "start"], spread_right=["first"])
-    found = found.where("first.id < id or first.start < start")
-    return found.select("id", "size", "start", (F.col("start") + length).alias("stop"))
 
+def _compared(stretches: DataFrame, length: int, common: Common) -> DataFrame:
+    """Windows of equal anchors compared in one task: ``anchor, id, body, start, stop, windows``.
 
-def _later_copies(stretches: DataFrame, length: int, most: int) -> DataFrame:
-    """Words that lie in a window with an earlier equal: ``id, size, start, stop``."""
+    A row with a ``stop`` has words that lie in windows with an earlier equal.  Rows without one are the first
+    windows that a task has seen of a common anchor; the window is part of their new anchor.
+    """
+    names = ["anchor", "id", "body", "start", "stop", "windows"]
 
     def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
         anchors = table["anchor"].to_numpy()
         _, group, times = np.unique(anchors, return_inverse=True, return_counts=True)
-        table = table.filter(pa.array(times[group] > 1))
-        group = group[times[group] > 1]
+        shared = common.parts_of(anchors) > 0
+        wanted = (times[group] > 1) | shared
+        table, group, shared, anchors = table.filter(pa.array(wanted)), group[wanted], shared[wanted], anchors[wanted]
         data = table["windows"].to_pylist()
         counts = np.array([len(x) // 6 for x in data], np.int64)
         wide = np.zeros((int(counts.sum()), 8), np.uint8)
@@ -131,10 +149,16 @@ def _later_copies(stretches: DataFrame, length: int, most: int) -> DataFrame:
         at = np.flatnonzero(later)
         begin = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(row[at]) != 0)])[: len(at)]
         first, last = at[begin], at[np.concatenate([begin[1:], [True]])[: len(at)]]
-        of = pa.array(row[first])
-        columns = [table["id"].combine_chunks().take(of), table["size"].combine_chunks().take(of)]
-        columns += [pa.array(starts[first], pa.int32()), pa.array(starts[last] + length, pa.int32())]
-        return pa.RecordBatch.from_arrays(columns, names=["id", "size", "start", "stop"])
+        open_ = np.flatnonzero(~later & shared[row])
+        tops = anchors.view(np.uint64)[row[open_]] >> np.uint64(16)
+        keys = mixed_bits(windows[open_] ^ mixed_bits(tops)).view(np.int64)
+        of = pa.array(np.concatenate([row[first], row[open_]]))
+        stops = pa.array(np.concatenate([starts[last] + length, np.zeros(len(open_))]), pa.int32(), mask=np.arange(len(of)) >= len(first))
+        hashes = [None] * len(first) + [wide[n, :6].tobytes() for n in open_.tolist()]
+        columns = [pa.array(np.concatenate([np.zeros(len(first), np.int64), keys]))]
+        columns += [table[c].combine_chunks().take(of) for c in ("id", "body")]
+        columns += [pa.array(np.concatenate([starts[first], starts[open_]]), pa.int32()), stops, pa.array(hashes, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=names)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []  # of an anchor that may go on in the next batch
@@ -150,15 +174,16 @@ def _later_copies(stretches: DataFrame, length: int, most: int) -> DataFrame:
         if rest:
             yield compare(rest)
 
-    common = common_anchors(stretches, most)
-    split = not common.isEmpty()
-    rare = stretches.join(common, "anchor", "left_anti") if split else stretches
-    sorted_rows = rare.repartition("anchor").sortWithinPartitions("anchor")
-    found = sorted_rows.mapInArrow(meet, "id long, size int, start int, stop int")
-    if split:
-        often = stored(stretches.join(common, "anchor", "left_semi"), "common_stretches")
-        found = found.unionByName(_later_windows(often, length, most))
-    return found
+    sorted_rows = stretches.repartition("anchor").sortWithinPartitions("anchor")
+    return sorted_rows.mapInArrow(meet, "anchor long, id long, body long, start int, stop int, windows binary")
+
+
+def _later_copies(docs: DataFrame, length: int, most: int) -> DataFrame:
+    """Words that lie in a window with an earlier equal: ``id, body, start, stop``."""
+    common = common_anchors(_stretches(docs, length), most)
+    found = stored(_compared(_stretches(docs, length, common), length, common), "passages")
+    firsts = found.where("stop is null").drop("stop")
+    return found.unionByName(_compared(firsts, length, NONE)).where("stop is not null").select("id", "body", "start", "stop")
 
 
 def without_repeats(
@@ -173,10 +198,11 @@ def without_repeats(
     ``most`` bounds the stretches of one anchor that a task compares, not the result.
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
-    size = F.coalesce(F.octet_length(text_col), F.lit(0)).alias("size")
-    rows = docs.select(key.alias("id"), size, F.coalesce(text_col, F.lit("")).alias("text"))
-    spans = _later_copies(_stretches(rows, length), length, most)
-    spans = spans.groupBy("id", "size").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    body = F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("body")
+    rows = docs.select(key.alias("id"), body, F.coalesce(text_col, F.lit("")).alias("text"))
+    # Copies of a row have the same spans, which count once.
+    spans = _later_copies(rows, length, most).groupBy("id", "body").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = spans.select("id", "body", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -194,7 +220,7 @@ def without_repeats(
             columns = [pa.array(x, pa.int64()) for x in (ids, counts, removed)] + [pa.array(texts, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "text"])
 
-    joined = rows.join(spans, ["id", "size"], "left")
+    joined = rows.join(spans, ["id", "body"], "left")
     return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
 
 
