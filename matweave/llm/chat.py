@@ -80,15 +80,16 @@ def layout_of(schema: StructType, layouts: tuple[Layout, ...] = LAYOUTS) -> Layo
 def conversations(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``conv_id`` and ``turns``, an array of ``role, text`` in order.
 
-    Null roles and texts are empty.  Rows that repeat a turn give it again; turns
-    with equal numbers are ordered by role and text.
+    Ids keep their type; rows of turns without an id form one conversation.  Null roles
+    and texts are empty.  Rows that repeat a turn give it again; turns with equal
+    numbers are ordered by role and text.
     """
     layout = layout_of(records.schema, layouts)
     turns = F.transform(
         F.coalesce(F.expr(layout.turns), F.array()),
         lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")),
     )
-    found = records.select(F.expr(layout.id).cast("long").alias("conv_id"), turns.alias("turns"), *([layout.order] if layout.order else []))
+    found = records.select(F.expr(layout.id).alias("conv_id"), turns.alias("turns"), *([layout.order] if layout.order else []))
     if not layout.order:
         return found
     one = F.struct(F.col(layout.order).alias("n"), F.col("turns")[0].alias("turn"))

@@ -29,6 +29,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and all others in one column ``others``, where their names can't clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others or [F.lit(0).alias("none")]).alias("others"))
+
+
+def put_back(docs: DataFrame, columns: Sequence[str], *more: str) -> DataFrame:
+    """``columns`` again, from ``docs`` or the ones it has set aside, and the columns ``more``, which replace equal names."""
+    aside = docs.schema["others"].dataType.names
+    found = [(F.col("others")[c] if c in aside else F.col(c)).alias(c) for c in columns if c not in more]
+    return docs.select(*found, *more)
+
+
 def totals_before(rows: DataFrame, order: Sequence[str], amount: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``amount`` over all rows that sort before a row.
 

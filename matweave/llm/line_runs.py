@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matweave.llm.common import stored, totals_before
+from matweave.llm.common import put_back, set_aside, stored, totals_before
 
 #: Characters that a run holds at least, line ends included: blank lines and lines
 #: of up to three characters stay unless they lie in a longer run.
@@ -103,8 +103,11 @@ def without_repeated_runs(
 
     The first copy of a run stays.  Null texts stay null and have no lines; a text
     that loses every line becomes empty.  Rows equal in id and text count as one
-    document, so each of them gets the same result.
+    document, so each of them gets the same result.  Other columns stay, but for
+    those named like the two new ones.
     """
+    columns = docs.columns
+    docs = set_aside(docs, id_col, text_col)
     keyed = {"_id": F.col(id_col).cast("long"), "_body": F.xxhash64(text_col)}
     docs = docs.withColumns(keyed)
     source = docs.select(F.col("_id").alias("id"), F.col("_body").alias("body"), F.col(text_col).alias("text"))
@@ -124,7 +127,7 @@ def without_repeated_runs(
         "_removed": F.coalesce("_removed", F.lit(0)),
     }
     joined = joined.withColumns(counts).withColumn(text_col, F.when(F.col("_removed") > 0, left).otherwise(F.col(text_col)))
-    return joined.select(*docs.columns[:-2], "_lines", "_removed")
+    return put_back(joined.select(*docs.columns[:-2], "_lines", "_removed"), columns, "_lines", "_removed")
 
 
 def line_report(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matweave.llm.common import stored
+from matweave.llm.common import put_back, set_aside, stored
 
 #: Ranks fall into so many steps before the step with a source's cut-off is sorted.
 STEPS = 1 << 16
@@ -61,10 +61,14 @@ def mixed(
     has as many words as all documents.  ``odds`` multiplies a document's inclusion
     odds, for example by its quality.  Documents without words are never taken.
     Equal rows are taken together.  What is known of each source (one row) passes
-    through the driver and is broadcast.
+    through the driver and is broadcast.  Other columns stay, but for those named
+    like the four new ones.
     """
+    columns, new = docs.columns, ("_size", "_source_size", "_target", "_copies")
+    weighted = docs if odds is None else docs.withColumn("_odds", odds.cast("double"))
+    docs = set_aside(weighted, id_col, source_col, text_col)
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    odds = F.lit(1.0) if odds is None else F.greatest(odds.cast("double"), F.lit(1e-12))
+    odds = F.lit(1.0) if odds is None else F.greatest(F.col("others")["_odds"], F.lit(1e-12))
     marked = docs.withColumns({"_size": words(text_col), "_key": key, "_odds": odds})
     rows = stored(marked.select(F.col(source_col), "_size", "_key", "_odds"), "mix_sizes")
 
@@ -122,7 +126,7 @@ def mixed(
     whole = F.when(F.col("_size") <= F.col("_target"), F.col("_whole")).otherwise(0)
     copies = F.when(F.col("_size") > 0, F.least(whole + more, F.lit(most))).otherwise(0)
     out = ranked(marked).withColumn("_copies", copies)
-    return out.select(*docs.columns, "_size", "_source_size", "_target", "_copies")
+    return put_back(out.select(*docs.columns, *new), columns, *new)
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
@@ -135,4 +139,5 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, repeated as often as it takes them."""
     repeat = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return mixed(docs).where("_copies > 0").withColumn("_copy", repeat).select(*docs.columns)
+    found = mixed(set_aside(docs, "doc_id", "source", "text")).where("_copies > 0").withColumn("_copy", repeat)
+    return put_back(found, docs.columns)

@@ -117,7 +117,9 @@ def test_short_repeated_lines(spark):
 def test_mixing(docs, none):
     assert mixing.targets([10, 10, 100], [5, 2, 1], 3) == [30, 30, 60]
     found = mixing.mix_report(docs).toPandas()
-    assert found.equals(mixing.mix_report(docs).toPandas()) or len(found) == docs.count()
+    again = mixing.mix_report(docs.repartition(5)).toPandas()
+    order = ["doc_id", "size", "source_size", "taken"]
+    assert found.sort_values(order, ignore_index=True).equals(again.sort_values(order, ignore_index=True))
     assert (found["taken"] <= 3 * found["size"]).all()
     by_source = found.groupby("source_size").agg({"taken": "sum", "target": "first"})
     assert (abs(by_source["taken"] - by_source["target"]) <= 0.1 * by_source["target"] + 30).all()
@@ -198,10 +200,11 @@ def test_common_passages_are_split(spark, monkeypatch):
     passage = " ".join(f"p{i}" for i in range(30))
     texts = spark.range(200).select(F.col("id").alias("doc_id"), F.concat(F.lit(passage + " end"), "id").alias("text"))
     groups = []
-    split = repeats._later_windows
-    monkeypatch.setattr(repeats, "_later_windows", lambda rows, *a: groups.append(rows.groupBy("anchor").count().collect()) or split(rows, *a))
+    compared = repeats._compared
+    largest = lambda rows: rows.groupBy("anchor").count().agg(F.max("count")).first()[0]
+    monkeypatch.setattr(repeats, "_compared", lambda rows, *a: groups.append(largest(rows)) or compared(rows, *a))
     found = {r["doc_id"]: (r["n_removed"], r["text"]) for r in repeats.without_repeats(texts, most=50).collect()}
-    assert groups and all(r["count"] == 200 for r in groups[0])
+    assert len(groups) == 2 and max(groups) < 100  # of 200 documents that share each anchor
     assert found == {i: (30, f"end{i}") if i else (0, passage + " end0") for i in range(200)}
 
 
@@ -259,6 +262,13 @@ def test_packing(docs, rows, none, tokenizer):
     for _, own in found.groupby("sequence_id"):
         own = own.sort_values("offset")
         assert list(own["offset"]) == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 256
+    ids = {r[0]: np.array(ids_of(tokenizer, r[1], 1), "<u4") for r in rows}
+    for doc, start, length, crc in found[["doc_id", "start", "length", "ids_crc32"]].dropna().astype(int).itertuples(index=False):
+        assert crc == zlib.crc32(ids[doc][start : start + length].tobytes())
+    once = found[found["doc_id"].map(found.loc[found["start"] == 0, "doc_id"].value_counts()) == 1]
+    for _, own in once.groupby("doc_id"):  # pieces join up to the whole document
+        own = own.sort_values("start")
+        assert list(own["start"]) == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() == own["doc_tokens"].iloc[0]
     assert found["sequence_id"].nunique() <= 1.1 * found["length"].sum() / 256 + 1
     assert packing.packed_pieces(none, tokenizer).collect() == []
 
@@ -275,6 +285,17 @@ def test_simhash_classes(spark, docs, rows, none):
     found = simhash.near_duplicates(docs).collect()
     want = [(r[0], f"{print_of(r[1]):016x}") for r in rows]
     assert sorted(((r[0], r[1]) for r in found), key=key) == sorted(want, key=key)
+    group = {p: p for _, p in want}
+    for p in group:
+        for q in group:
+            if (int(p, 16) ^ int(q, 16)).bit_count() <= 3 and group[p] != group[q]:
+                old, new = group[p], group[q]
+                group = {k: new if g == old else g for k, g in group.items()}
+    lowest = {}
+    for doc, p in want:
+        if doc is not None:
+            lowest[group[p]] = min(doc, lowest.get(group[p], doc))
+    assert all(r[2] == lowest[group[r[1]]] for r in found)
     assert simhash.near_duplicates(none).collect() == []
     # A cluster of neighbours that is larger than what is compared directly, and some strangers.
     rng = np.random.default_rng(1)
