@@ -7,9 +7,10 @@ agree in a whole band of registers are candidates.  How many registers are large
 and equal gives the likeliest similarity of two sets of known sizes; pairs that it does not
 rule out are confirmed on their full sets.
 
-Equal sets are represented by one of them.  Candidates first meet the first set of each
-band value.  Groups of similar sets become one component that way, so that only band values
-shared by several components are left; their members are compared across components.
+Equal sets are represented by one of them.  The sets of a band value first meet the one
+that is most like all of them, which makes a group of similar sets one component.  Only
+band values that several components share are left then; their members are compared across
+components.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from matweave.llm.common import runs, small_batches, stored, texts_of
 from matweave.llm.components import component_roots
 from matweave.llm.hashing import byte_codes, mixed_bits, word_hashes
-from matweave.operators.products import skew_join
 
 REGISTERS = 256
 #: Registers in a band: a pair of similarity 0.85 misses all 32 bands once in 100,000 times.
@@ -128,25 +128,6 @@ def _on_both(pairs: DataFrame, of: DataFrame, column: str) -> DataFrame:
     return pairs.join(x, "a").join(y, "b")
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
-    """The pairs ``a, b`` that their sketches do not rule out."""
-
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            x, y = (
-                np.frombuffer(b"".join(batch.column(c).field("sketch").to_pylist()), np.uint8).reshape(-1, REGISTERS)
-                for c in ("x", "y")
-            )
-            sizes = [batch.column(c).field("n").to_numpy() for c in ("x", "y")]
-            likely = likeliest_similarity((x > y).sum(axis=1), (x < y).sum(axis=1), *sizes) >= least - MARGIN
-            yield batch.select(["a", "b"]).filter(pa.array(likely))
-
-    known = nodes.select("node", F.struct("sketch", F.col("n_shingles").alias("n")).alias("of"))
-    return _on_both(pairs, known, "of").select("a", "b", "x", "y").mapInArrow(estimate, "a long, b long")
-
-
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets share at least ``percent`` in a hundred of their members."""
     pairs = stored(pairs, "likely_pairs")
@@ -168,16 +149,18 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int,
     return stored(_on_both(pairs, sets, "members").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
 
 
-def _across(rows: DataFrame, least: float) -> DataFrame:
-    """Likely pairs ``a, b`` of different components among sets with one band value.
+def _candidates(rows: DataFrame, least: float, hubs: bool) -> DataFrame:
+    """Pairs ``a, b`` of different components that share a band value and that their registers do not rule out.
 
-    ``rows``: ``key, node, root, n_shingles, sketch``.  The sets of a frequent value are dealt into blocks,
-    and each task compares two blocks, so no task gets all of a value.
+    ``rows``: ``key, node, root, n_shingles, sketch``.  The sets of a frequent value are dealt into blocks.  With
+    ``hubs``, one set of each block, the closest to its middle, is compared with the others; otherwise each
+    task compares all of two blocks.  So no task gets all of a value.
     """
     blocks = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
-    dealt = rows.join(blocks, "key").select("key", F.explode(cells).alias("cell"), (own).alias("block"), "node", "root", "n_shingles", "sketch")
+    own = F.pmod(F.xxhash64("node", "key"), F.col("blocks"))
+    others = F.array(own) if hubs else F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
+    cells = F.transform(others, lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
+    columns = [F.explode(cells).alias("cell"), own.alias("block"), "node", "root", "n_shingles", "sketch"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
@@ -185,16 +168,20 @@ def _across(rows: DataFrame, least: float) -> DataFrame:
             node, root, sizes, block = (table[c].to_numpy() for c in ("node", "root", "n_shingles", "block"))
             cell = table["cell"].combine_chunks()
             i, j = cell.field("i")[0].as_py(), cell.field("j")[0].as_py()
+            middle = np.sort(regs, axis=0)[len(regs) // 2]
+            tried = [int((regs == middle).sum(axis=1).argmax())] if hubs else np.flatnonzero(block == i).tolist()
             found = []
-            for n in np.flatnonzero(block == i).tolist():
-                others = np.flatnonzero((root != root[n]) & (block == j) & ((node > node[n]) | (i != j)))
-                others = others[np.minimum(sizes[others], sizes[n]) >= least * np.maximum(sizes[others], sizes[n])]
-                up, down = (regs[n] > regs[others]).sum(axis=1), (regs[n] < regs[others]).sum(axis=1)
-                close = others[likeliest_similarity(up, down, np.full(len(others), sizes[n]), sizes[others]) >= least - MARGIN]
-                found.append(np.stack([np.full(len(close), node[n]), node[close]]))
+            for n in tried:
+                near = (root != root[n]) & (block == j) & (hubs | (node > node[n]) | (i != j))
+                near &= np.minimum(sizes, sizes[n]) >= least * np.maximum(sizes, sizes[n])
+                near = np.flatnonzero(near)
+                up, down = (regs[n] > regs[near]).sum(axis=1), (regs[n] < regs[near]).sum(axis=1)
+                near = near[likeliest_similarity(up, down, np.full(len(near), sizes[n]), sizes[near]) >= least - MARGIN]
+                found.append(np.stack([np.full(len(near), node[n]), node[near]]))
             a, b = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
+    dealt = rows.join(blocks, "key").select("key", *columns)
     sorted_rows = dealt.repartition("key", "cell").sortWithinPartitions("key", "cell")
     return sorted_rows.mapInArrow(compare, "a long, b long").distinct()
 
@@ -239,20 +226,18 @@ def near_duplicates(
         "distinct_sets",
     )
     band = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda k: F.xxhash64(k, F.substring("sketch", k * BAND + 1, F.lit(BAND))))
-    bands = stored(nodes.select("node", "n_shingles", F.explode(band).alias("key")), "bands")
-    shared = bands.groupBy("key").agg(F.min(F.struct("node", "n_shingles")).alias("low"), F.count("*").alias("times")).where("times > 1")
-    shared = shared.select(F.col("key").alias("low_key"), F.col("low.node").alias("a"), F.col("low.n_shingles").alias("low_n"))
-    met = skew_join(bands, shared, "key", "low_key", spread_left=["node"], spread_right=["a"]).where("a != node")
-    met = met.where(F.least("n_shingles", "low_n") >= least * F.greatest("n_shingles", "low_n"))
-    links = _confirmed(_likely(met.select("a", F.col("node").alias("b")).distinct(), nodes, least), nodes, rows, length, percent)
-
-    roots = stored(component_roots(links), "first_roots")
-    placed = bands.join(shared.select(F.col("low_key").alias("key")), "key", "left_semi").join(roots, "node", "left")
-    placed = placed.select("key", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
-    placed = stored(placed, "placed")
+    bands = stored(nodes.select("node", F.explode(band).alias("key")), "bands")
+    shared = bands.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
+    met = stored(bands.join(shared, "key", "left_semi").join(nodes.select("node", "n_shingles", "sketch"), "node"), "shared_bands")
+    pairs = _candidates(met.withColumn("root", F.col("node")), least, hubs=True)
+    links = _confirmed(pairs, nodes, rows, length, percent)
+
+    roots = component_roots(links)
+    placed = stored(met.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    across = placed.join(mixed, "key", "left_semi").join(nodes.select("node", "sketch"), "node")
-    links = links.unionByName(_confirmed(_across(stored(across, "mixed_bands"), least), nodes, rows, length, percent))
+    apart = placed.join(mixed, "key", "left_semi").join(nodes.select("node", "n_shingles", "sketch"), "node")
+    pairs = _candidates(stored(apart, "mixed_bands"), least, hubs=False)
+    links = links.unionByName(_confirmed(pairs, nodes, rows, length, percent))
 
     roots = component_roots(links)
     members = nodes.select("node", "members", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
