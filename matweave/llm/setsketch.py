@@ -152,22 +152,23 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int,
 def _candidates(rows: DataFrame, least: float, hubs: bool) -> DataFrame:
     """Pairs ``a, b`` of different components that share a band value and that their registers do not rule out.
 
-    ``rows``: ``key, node, root, n_shingles, sketch``.  The sets of a frequent value are dealt into blocks.  With
+    ``rows``: ``key, band, node, root, n_shingles, sketch``.  The sets of a frequent value are dealt into blocks.  With
     ``hubs``, one set of each block, the closest to its middle, is compared with the others; otherwise each
-    task compares all of two blocks.  So no task gets all of a value.
+    task compares all of two blocks, and sets that share several bands are compared in the first.  So no task
+    gets all of a value.
     """
     blocks = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node", "key"), F.col("blocks"))
     others = F.array(own) if hubs else F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
     cells = F.transform(others, lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
-    columns = [F.explode(cells).alias("cell"), own.alias("block"), "node", "root", "n_shingles", "sketch"]
+    columns = [F.explode(cells).alias("cell"), own.alias("block"), "band", "node", "root", "n_shingles", "sketch"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
             regs = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
             node, root, sizes, block = (table[c].to_numpy() for c in ("node", "root", "n_shingles", "block"))
             cell = table["cell"].combine_chunks()
-            i, j = cell.field("i")[0].as_py(), cell.field("j")[0].as_py()
+            i, j, band = cell.field("i")[0].as_py(), cell.field("j")[0].as_py(), table["band"][0].as_py()
             middle = np.sort(regs, axis=0)[len(regs) // 2]
             tried = [int((regs == middle).sum(axis=1).argmax())] if hubs else np.flatnonzero(block == i).tolist()
             found = []
@@ -175,6 +176,9 @@ def _candidates(rows: DataFrame, least: float, hubs: bool) -> DataFrame:
                 near = (root != root[n]) & (block == j) & (hubs | (node > node[n]) | (i != j))
                 near &= np.minimum(sizes, sizes[n]) >= least * np.maximum(sizes, sizes[n])
                 near = np.flatnonzero(near)
+                if not hubs:
+                    shared = (regs[near] == regs[n]).reshape(len(near), REGISTERS // BAND, BAND).all(axis=2)
+                    near = near[shared.argmax(axis=1) == band]
                 up, down = (regs[n] > regs[near]).sum(axis=1), (regs[n] < regs[near]).sum(axis=1)
                 near = near[likeliest_similarity(up, down, np.full(len(near), sizes[n]), sizes[near]) >= least - MARGIN]
                 found.append(np.stack([np.full(len(near), node[n]), node[near]]))
@@ -226,14 +230,14 @@ def near_duplicates(
         "distinct_sets",
     )
     band = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda k: F.xxhash64(k, F.substring("sketch", k * BAND + 1, F.lit(BAND))))
-    bands = stored(nodes.select("node", F.explode(band).alias("key")), "bands")
+    bands = stored(nodes.select("node", F.posexplode(band).alias("band", "key")), "bands")
     shared = bands.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
     met = stored(bands.join(shared, "key", "left_semi").join(nodes.select("node", "n_shingles", "sketch"), "node"), "shared_bands")
     pairs = _candidates(met.withColumn("root", F.col("node")), least, hubs=True)
     links = _confirmed(pairs, nodes, rows, length, percent)
 
     roots = component_roots(links)
-    placed = stored(met.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+    placed = stored(met.select("key", "band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
     apart = placed.join(mixed, "key", "left_semi").join(nodes.select("node", "n_shingles", "sketch"), "node")
     pairs = _candidates(stored(apart, "mixed_bands"), least, hubs=False)
