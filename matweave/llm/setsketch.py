@@ -10,7 +10,8 @@ rule out are confirmed on their full sets.
 Equal sets are represented by one of them.  The sets of a band value first meet the one
 that is most like all of them, which makes a group of similar sets one component.  Only
 band values that several components share are left then; their members are compared across
-components.
+components.  A large group of sets just below the threshold has many such pairs, so a sample
+of their members settles nearly all of them on the spot.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BAND = 8
 BASE = 1.2
 #: Estimates spread by about 0.022 around the similarity; pairs this far below the threshold are ruled out.
 MARGIN = 0.1
+#: Members in a set's sample.  Smaller sets are known whole; for larger ones the sample's similarity spreads by 0.016.
+SAMPLE = 512
 #: Sets of one band value that a task compares with as many others.
 BLOCK = 1000
 
@@ -79,6 +82,19 @@ def likeliest_similarity(larger: np.ndarray, smaller: np.ndarray, sizes: np.ndar
     return np.take_along_axis(tried, likelihood.argmax(axis=1)[:, None], axis=1)[:, 0]
 
 
+def may_reach(least: float, x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets can have the similarity ``least``, by the samples of their members.
+
+    A sample has the ``SAMPLE`` smallest members of a set, sorted.  Up to the end of the shorter-reaching one, both
+    sets and so their union are known in full.
+    """
+    ends = [s[-1] for s in (x, y) if len(s) == SAMPLE]
+    if ends:
+        x, y = x[x <= min(ends)], y[y <= min(ends)]
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both >= (least - (0.07 if ends else 0.01)) * (len(x) + len(y) - both)
+
+
 def sketches(docs: DataFrame, length: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row ``doc_id, version`` (hash of the text), ``n_shingles``, ``members`` (digest of the set) and ``sketch``.
 
@@ -110,16 +126,22 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
 
 
-def _full_sets(rows: DataFrame, length: int) -> DataFrame:
-    """``node, members``: the sorted hashes of a text's shingles as 64-bit numbers, from ``node, text``."""
+def _full_sets(ends: DataFrame, nodes: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """Of each ``node`` in ``ends``: the sorted 64-bit hashes of its shingles as ``members``, and their 32-bit ``sample``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             hashes, made = shingle_hashes(texts_of(batch, "text"), length)
-            sets = [np.unique(s).tobytes() for s in np.split(hashes, np.cumsum(made)[:-1])]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "members"])
+            sets = [np.unique(s) for s in np.split(hashes, np.cumsum(made)[:-1])]
+            samples = [(s[:SAMPLE] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]
+            columns = [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(samples, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "members", "sample"])
 
-    return rows.mapInArrow(collect, "node long, members binary")
+    wanted = nodes.select("node", F.col("doc_id").alias("id"), "version").join(ends.distinct(), "node", "left_semi")
+    texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["id"]) & (docs["version"] == wanted["version"]))
+    # Repeated rows have one text, so any of them serves.
+    sets = texts.select("node", "text").mapInArrow(collect, "node long, members binary, sample binary")
+    return stored(sets.dropDuplicates(["node"]), "full_sets")
 
 
 def _on_both(pairs: DataFrame, of: DataFrame, column: str) -> DataFrame:
@@ -128,14 +150,8 @@ def _on_both(pairs: DataFrame, of: DataFrame, column: str) -> DataFrame:
     return pairs.join(x, "a").join(y, "b")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets share at least ``percent`` in a hundred of their members."""
-    pairs = stored(pairs, "likely_pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.select("node", F.col("doc_id").alias("id"), "version").join(ends, "node", "left_semi")
-    texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["id"]) & (docs["version"] == wanted["version"]))
-    # Repeated rows have one text, so any of them serves.
-    sets = stored(_full_sets(texts.select("node", "text"), length).dropDuplicates(["node"]), "full_sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,19 +165,19 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int,
     return stored(_on_both(pairs, sets, "members").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
 
 
-def _candidates(rows: DataFrame, least: float, hubs: bool) -> DataFrame:
+def _candidates(rows: DataFrame, prints: DataFrame, least: float, hubs: bool) -> DataFrame:
     """Pairs ``a, b`` of different components that share a band value and that their registers do not rule out.
 
-    ``rows``: ``key, band, node, root, n_shingles, sketch``.  The sets of a frequent value are dealt into blocks.  With
-    ``hubs``, one set of each block, the closest to its middle, is compared with the others; otherwise each
-    task compares all of two blocks, and sets that share several bands are compared in the first.  So no task
-    gets all of a value.
+    ``rows``: ``key, band, node, root``; ``prints``: ``node, n_shingles, sketch, sample``.  The sets of a frequent value are
+    dealt into blocks.  With ``hubs``, one set of each block, the closest to its middle, is compared with the others;
+    otherwise each task compares all of two blocks, sets that share several bands are compared in the first, and
+    samples rule out further pairs.  So no task gets all of a value.
     """
     blocks = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node", "key"), F.col("blocks"))
     others = F.array(own) if hubs else F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
     cells = F.transform(others, lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
-    columns = [F.explode(cells).alias("cell"), own.alias("block"), "band", "node", "root", "n_shingles", "sketch"]
+    columns = [F.explode(cells).alias("cell"), own.alias("block"), "band", "node", "root", "n_shingles", "sketch", "sample"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
@@ -169,6 +185,7 @@ def _candidates(rows: DataFrame, least: float, hubs: bool) -> DataFrame:
             node, root, sizes, block = (table[c].to_numpy() for c in ("node", "root", "n_shingles", "block"))
             cell = table["cell"].combine_chunks()
             i, j, band = cell.field("i")[0].as_py(), cell.field("j")[0].as_py(), table["band"][0].as_py()
+            samples = [np.frombuffer(s or b"", np.uint32) for s in table["sample"].to_pylist()]
             middle = np.sort(regs, axis=0)[len(regs) // 2]
             tried = [int((regs == middle).sum(axis=1).argmax())] if hubs else np.flatnonzero(block == i).tolist()
             found = []
@@ -181,11 +198,13 @@ def _candidates(rows: DataFrame, least: float, hubs: bool) -> DataFrame:
                     near = near[shared.argmax(axis=1) == band]
                 up, down = (regs[n] > regs[near]).sum(axis=1), (regs[n] < regs[near]).sum(axis=1)
                 near = near[likeliest_similarity(up, down, np.full(len(near), sizes[n]), sizes[near]) >= least - MARGIN]
+                if not hubs:
+                    near = near[np.array([may_reach(least, samples[n], samples[m]) for m in near.tolist()], bool)]
                 found.append(np.stack([np.full(len(near), node[n]), node[near]]))
             a, b = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-    dealt = rows.join(blocks, "key").select("key", *columns)
+    dealt = rows.join(blocks, "key").join(prints, "node").select("key", *columns)
     sorted_rows = dealt.repartition("key", "cell").sortWithinPartitions("key", "cell")
     return sorted_rows.mapInArrow(compare, "a long, b long").distinct()
 
@@ -232,16 +251,20 @@ def near_duplicates(
     band = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda k: F.xxhash64(k, F.substring("sketch", k * BAND + 1, F.lit(BAND))))
     bands = stored(nodes.select("node", F.posexplode(band).alias("band", "key")), "bands")
     shared = bands.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
-    met = stored(bands.join(shared, "key", "left_semi").join(nodes.select("node", "n_shingles", "sketch"), "node"), "shared_bands")
-    pairs = _candidates(met.withColumn("root", F.col("node")), least, hubs=True)
-    links = _confirmed(pairs, nodes, rows, length, percent)
+    met = stored(bands.join(shared, "key", "left_semi"), "shared_bands")
+    prints_of = nodes.select("node", "n_shingles", "sketch", F.lit(None).cast("binary").alias("sample"))
+    pairs = stored(_candidates(met.withColumn("root", F.col("node")), prints_of, least, hubs=True), "likely_pairs")
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, rows, length)
+    links = _confirmed(pairs, sets, percent)
 
     roots = component_roots(links)
-    placed = stored(met.select("key", "band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+    placed = stored(met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    apart = placed.join(mixed, "key", "left_semi").join(nodes.select("node", "n_shingles", "sketch"), "node")
-    pairs = _candidates(stored(apart, "mixed_bands"), least, hubs=False)
-    links = links.unionByName(_confirmed(pairs, nodes, rows, length, percent))
+    apart = stored(placed.join(mixed, "key", "left_semi"), "mixed_bands")
+    sets = _full_sets(apart.select("node"), nodes, rows, length)
+    sampled = nodes.select("node", "n_shingles", "sketch").join(sets.select("node", "sample"), "node")
+    pairs = stored(_candidates(apart, sampled, least, hubs=False), "likely_pairs")
+    links = links.unionByName(_confirmed(pairs, sets, percent))
 
     roots = component_roots(links)
     members = nodes.select("node", "members", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
