@@ -24,9 +24,13 @@ LEAST = 5
 
 
 def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose ``key`` occurs more than once, with the first place ``rank`` at which it does."""
+    """The rows whose ``key`` occurs more than once, with the first place ``rank`` at which it does.
+
+    The groups are stored, so that both sides of the join come straight from a shuffle: only then does adaptive
+    execution split the rows of a very common key over several tasks.
+    """
     groups = rows.groupBy(*key).agg(F.min("at").alias("rank"), F.count("*").alias("times")).where("times > 1")
-    return rows.join(groups.drop("times"), key)
+    return rows.join(stored(groups.drop("times"), "repeated_keys"), key)
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = LEAST) -> DataFrame:
