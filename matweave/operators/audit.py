@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matweave.operators.entries import non_finite
 from matweave.operators.products import DEFAULT_POLICY, SkewPolicy, join_pairs, skew_join
 
 #: From this size on, a product or sum of two values may leave the range of doubles.
@@ -71,3 +72,29 @@ def row_sparsity(a: DataFrame, b: DataFrame, policy: SkewPolicy = DEFAULT_POLICY
     )
     cells = F.sum(F.bit_count("columns")).cast("long").alias("cells")
     return united.groupBy("i").agg(cells, F.sum("terms").alias("terms"))
+
+
+def spoiled_cells(a: DataFrame, b: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The NaN and infinite entries of A and B that spoil cells of ``A . B``, as ``line_id, cells, alone``.
+
+    Entries carry a unique ``line_id``.  An entry spoils each cell it has a term in; ``alone`` counts those
+    that no other entry spoils.  Copies of a coordinate spoil the same cells, so pairs are formed once for each
+    coordinate, with the range of its line ids: a cell has a single source if the range is one id wide.
+    """
+    ids = (F.min("line_id").alias("low"), F.max("line_id").alias("high"))
+    sides = (
+        (a.select("line_id", F.col("i").alias("own"), F.col("j").alias("k"), "v"), b.select(F.col("i").alias("rk"), F.col("j").alias("other")), ("own", "other")),
+        (b.select("line_id", F.col("j").alias("own"), F.col("i").alias("k"), "v"), a.select(F.col("j").alias("rk"), F.col("i").alias("other")), ("other", "own")),
+    )
+    counted, met = [], []
+    for entries, partners, (row, column) in sides:
+        spoilt = entries.where(non_finite(F.col("v")))
+        partners = partners.distinct()
+        numbers = partners.groupBy("rk").agg(F.count("*").alias("cells"))
+        counted.append(skew_join(spoilt.select("line_id", "k"), numbers, "k", "rk", policy=policy).select("line_id", "cells"))
+        pairs = skew_join(spoilt.groupBy("own", "k").agg(*ids), partners, "k", "rk", policy=policy)
+        met.append(pairs.select(F.col(row).alias("i"), F.col(column).alias("j"), "low", "high"))
+    cells = met[0].unionByName(met[1]).groupBy("i", "j").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    single = cells.where("low = high").groupBy(F.col("low").alias("line_id")).agg(F.count("*").alias("alone"))
+    found = counted[0].unionByName(counted[1]).join(single, "line_id", "left")
+    return found.select("line_id", "cells", F.coalesce("alone", F.lit(0)).alias("alone"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matweave.operators.effects import two_way_effects
+from matweave.operators.linalg import principal_components
 from matweave.operators.products import multiply
 from matweave.sources.tables import read_table
 
@@ -81,6 +83,23 @@ def part_nation_dot_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts.select("a", *cols)
 
 
+def supplier_price_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much dearer each supplier is than others for the same parts, fitted over all order lines.
+
+    Lines with a null, NaN or infinite key, quantity or price, or a quantity of 0 or less, are left out.
+    """
+    quantity, price = F.col("l_quantity").cast("double"), F.col("l_extendedprice").cast("double")
+    infinity = float("inf")
+    usable = (quantity > 0) & (quantity < infinity) & (F.abs(price) < infinity)
+    lines = read_table(spark, base_dir, "lineitem").where(usable & F.col("l_partkey").isNotNull() & F.col("l_suppkey").isNotNull())
+    return two_way_effects(lines.select(F.col("l_partkey").alias("part"), F.col("l_suppkey").alias("supplier"), (price / quantity).alias("value")))
+
+
+def reduce_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding's coordinates along the eight directions in which all embeddings vary most."""
+    return principal_components(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding")
+
+
 SUPPLIER_PART_COOCCURRENCE_SQL = """
 WITH M AS (
   SELECT l_suppkey AS i, l_partkey AS j, CAST(l_quantity AS DOUBLE) AS v FROM lineitem

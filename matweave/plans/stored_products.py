@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matweave.functions.parsing import positive_zero
-from matweave.operators.audit import audit_rows, row_sparsity
+from matweave.operators.audit import audit_rows, row_sparsity, spoiled_cells
+from matweave.operators.entries import non_finite
 from matweave.operators.products import join_pairs, multiply
 from matweave.plans.entries import consolidate_duplicates
 from matweave.plans.entry_sql import ENTRIES, PRODUCT
@@ -17,7 +18,7 @@ from matweave.plans.products import operands, product_from_lines
 from matweave.plans.updates import snapshot, updates
 from matweave.session import fresh_dir
 from matweave.sources.buckets import with_bucket, write_buckets
-from matweave.sources.tables import coordinate_lines
+from matweave.sources.tables import coordinate_lines, strict_entries
 
 #: Buckets of the partitioned product.
 BUCKETS = 16
@@ -48,6 +49,17 @@ def product_row_sparsity(spark: SparkSession, base_dir: str) -> DataFrame:
     return row_sparsity(ops["M"], ops["N"])
 
 
+def spoiled_cell_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines that make cells of ``M . N`` NaN or infinite, and how many: which to repair first."""
+    path = f"{fresh_dir(spark, 'spoiled_cell_sources')}/entries"
+    columns = ("line_id", "matrix", "path", "line_no")
+    strict_entries(coordinate_lines(spark, base_dir, ["M", "N"]), columns).write.parquet(path)
+    entries = spark.read.parquet(path)
+    m, n = (entries.where(F.col("matrix") == name).select("line_id", "i", "j", "v") for name in "MN")
+    spoilt = entries.where(non_finite(F.col("v"))).select(*columns, "v")
+    return spoilt.join(spoiled_cells(m, n), "line_id")
+
+
 def product_of_files_and_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current ``M . N``: each entry is its landed value plus all changes streamed to it.
 
@@ -86,6 +98,21 @@ FROM entries m JOIN entries n ON m.j = n.i
 WHERE m.matrix = 'M' AND n.matrix = 'N' GROUP BY m.i"""
 )
 
+SPOILED_CELL_SOURCES_SQL = (
+    ENTRIES
+    + """,
+pairs AS (
+  SELECT m.line_id AS ml, m.v AS mv, n.line_id AS nl, n.v AS nv, m.i, n.j FROM entries m JOIN entries n ON m.j = n.i
+  WHERE m.matrix = 'M' AND n.matrix = 'N'),
+spoils AS (
+  SELECT ml AS line_id, i, j FROM pairs WHERE NOT isfinite(mv)
+  UNION SELECT nl, i, j FROM pairs WHERE NOT isfinite(nv)),
+cells AS (SELECT *, count(*) OVER (PARTITION BY i, j) AS sources FROM spoils)
+SELECT line_id, matrix, path, line_no, v, count(*) AS cells, count(*) FILTER (WHERE sources = 1) AS alone
+FROM cells JOIN (SELECT line_id, matrix, path, line_no, v FROM entries) USING (line_id)
+GROUP BY line_id, matrix, path, line_no, v"""
+)
+
 PRODUCT_OF_FILES_AND_UPDATES_SQL = (
     ENTRIES
     + """,

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matweave.operators.history import product_history
+from matweave.session import fresh_dir
 from matweave.sources.tables import read_table
 
 #: Cut-off of the as-of snapshot.
@@ -62,6 +64,32 @@ def late_updates_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def product_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value that the cells of ``M . N`` have had, with the time it held, written as a table."""
+    changes = distinct_updates(updates(spark, base_dir).where(F.col("delta").isNotNull()))
+    m, n = (changes.where(F.col("matrix") == name).select("i", "j", F.col("event_time").alias("at"), "delta") for name in "MN")
+    path = f"{fresh_dir(spark, 'product_value_history')}/history"
+    product_history(m, n).write.parquet(path)
+    return spark.read.schema("i long, j long, valid_from timestamp, valid_to timestamp, v double").parquet(path)
+
+
+PRODUCT_VALUE_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM entry_updates),
+changes AS (SELECT matrix, i, j, event_time AS since, sum(delta) AS delta FROM u WHERE delta IS NOT NULL GROUP BY ALL),
+versions AS (
+  SELECT matrix, i, j, since, sum(delta) OVER w AS v, coalesce(lead(since) OVER w, TIMESTAMPTZ 'infinity') AS until
+  FROM changes WINDOW w AS (PARTITION BY matrix, i, j ORDER BY since)),
+terms AS (
+  SELECT m.i, n.j, greatest(m.since, n.since) AS since, least(m.until, n.until) AS until, m.v * n.v AS term
+  FROM versions m JOIN versions n ON m.j = n.i AND m.since < n.until AND n.since < m.until
+  WHERE m.matrix = 'M' AND n.matrix = 'N'),
+cells AS (
+  SELECT c.i, c.j, c.since, sum(term) AS v FROM (SELECT DISTINCT i, j, since FROM terms) c
+  JOIN terms t ON t.i = c.i AND t.j = c.j AND t.since <= c.since AND c.since < t.until GROUP BY ALL)
+SELECT i, j, since AS valid_from, lead(since) OVER (PARTITION BY i, j ORDER BY since) AS valid_to,
+  CASE WHEN v = 0 THEN 0.0 ELSE v END AS v
+FROM cells"""
+
 ENTRY_SNAPSHOT_AS_OF_SQL = """
 WITH u AS (SELECT DISTINCT ON (update_id) * FROM entry_updates)
 SELECT matrix, i, j, sum(delta) AS v, count(*) AS updates FROM u
