@@ -40,8 +40,8 @@ class SkewPolicy:
     per side.  ``max_hot_keys`` bounds the broadcast table of heavy keys.
     """
 
-    rows_per_task: int = 1_000_000
-    pairs_per_task: int = 50_000_000
+    rows_per_task: int = 100_000
+    pairs_per_task: int = 4_000_000
     max_splits: int = 4096
     max_hot_keys: int = 20_000
     enabled: bool = True
@@ -80,8 +80,10 @@ def _sampled_counts(left: DataFrame, right: DataFrame, left_key: str, right_key:
     at the default fraction such a key has about ``sample_hits`` sampled rows,
     so its estimate is within a few percent.  Counting a sample instead of every
     row keeps this pass from shuffling one row per distinct key and task when
-    keys are many.  Bucket counts only spread work: any estimate gives the exact
-    join.
+    keys are many.  A key may have rows on a side without any in the sample; it
+    counts as one sampled row there, so a hot key that meets few partners is still
+    split by its pairs.  Bucket counts only spread work: any estimate gives the
+    exact join.
     """
     f = policy.sample_fraction
     if f >= 1.0:
@@ -90,8 +92,8 @@ def _sampled_counts(left: DataFrame, right: DataFrame, left_key: str, right_key:
     rs = right.select(right_key).sample(fraction=f, seed=policy.seed + 1)
     counts = key_counts(ls, rs, left_key, right_key)
     scale = F.lit(1.0 / f)
-    est_l = F.round(F.col("left_rows") * scale).cast("bigint")
-    est_r = F.round(F.col("right_rows") * scale).cast("bigint")
+    est_l = F.round(F.greatest("left_rows", F.lit(1)) * scale).cast("bigint")
+    est_r = F.round(F.greatest("right_rows", F.lit(1)) * scale).cast("bigint")
     return counts.select("k", est_l.alias("left_rows"), est_r.alias("right_rows"), (est_l * est_r).alias("pairs"))
 
 

@@ -4,7 +4,7 @@ import collections
 
 import pytest
 
-from matweave.operators.products import SkewPolicy, key_counts, multiply, skew_join
+from matweave.operators.products import DEFAULT_POLICY, SkewPolicy, _heavy_keys, _sampled_counts, key_counts, multiply, skew_join
 
 TINY = SkewPolicy(rows_per_task=40, pairs_per_task=500, max_splits=16)
 
@@ -32,6 +32,13 @@ def test_forced_split_equals_plain_join(spark, how):
     assert _bag(split.select(*plain.columns)) == _bag(plain)
 
 
+def test_hot_key_with_few_partners_is_split_by_its_pairs(spark):
+    left = spark.range(300_000).selectExpr("id % 2 * id AS k")  # half of the rows have key 0
+    right = spark.range(40).selectExpr("0L AS rk")  # 6 million pairs, hardly any sampled row
+    (key,) = _heavy_keys(_sampled_counts(left, right, "k", "rk", DEFAULT_POLICY), DEFAULT_POLICY, True).collect()
+    assert key["_hk"] == 0 and 150_000 * 40 / (key["_ls"] * key["_rs"]) <= DEFAULT_POLICY.pairs_per_task
+
+
 def test_key_counts(spark):
     left, right = _sides(spark)
     got = {r.k: (r.left_rows, r.right_rows, r.pairs) for r in key_counts(left, right, "k", "rk").collect()}
