@@ -148,6 +148,12 @@ def test_spoiled_cells_of_repeated_entries(spark):
     assert {tuple(r) for r in spoiled_cells(*frames, policy=SPLIT).collect()} == {(0, 2, 0), (1, 2, 0), (13, 1, 1)}
 
 
+def test_neighbours_of_columns_are_found_once(spark):
+    m = spark.createDataFrame([(0, 0, 1.0), (0, 1, 2.0), (1, 1, 1.0)], "i long, j long, v double")
+    plan = unseen_columns(m)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # that of entries and neighbours; no pairs of columns are formed again
+
+
 def test_recommendations_through_a_common_row(spark):
     rng = np.random.default_rng(6)
     cells = {(0, j): 1.0 for j in range(12)} | {(int(i), int(j)): float(v) for i, j, v in rng.integers(1, 12, (40, 3))}
