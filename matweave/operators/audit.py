@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.operators.entries import non_finite
-from matweave.operators.products import DEFAULT_POLICY, SkewPolicy, join_pairs, skew_join
-
-#: From this size on, a product or sum of two values may leave the range of doubles.
-HUGE = 1e140
+from matweave.operators.products import DEFAULT_POLICY, HUGE, SkewPolicy, join_pairs, skew_join
 
 
 def implied_row_totals(a: DataFrame, b: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -21,6 +21,7 @@ keys beyond the bound simply take the unsalted path, which is still exact.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ from matweave.functions.parsing import positive_zero
 from matweave.session import work_root
 
 
+#: From this size on, a product or sum of two values may leave the range of doubles.
+HUGE = 1e140
+#: Most tasks that the terms of one product are dealt to.
+MAX_TASKS = 20_000
+
+
 @dataclass(frozen=True)
 class SkewPolicy:
     """When and how finely a join key is split across tasks.
@@ -45,6 +52,8 @@ class SkewPolicy:
     max_splits: int = 4096
     max_hot_keys: int = 20_000
     enabled: bool = True
+    #: Most terms of a product that one task sums into cells.
+    terms_per_task: int = 1_000_000
     #: Expected sampled rows of a key at the heavy threshold; keys are counted
     #: on a sample of fraction ``min(1, sample_hits / rows_per_task)``.
     sample_hits: int = 1000
@@ -156,6 +165,7 @@ def skew_join(
     policy: SkewPolicy = DEFAULT_POLICY,
     spread_left: list[str] | None = None,
     spread_right: list[str] | None = None,
+    measured: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Equi-join ``left[left_key] == right[right_key]`` with heavy keys split.
 
@@ -163,14 +173,16 @@ def skew_join(
     ``left_semi`` or ``left_anti``; for the last two only the left side is split
     (every left row must still see all right rows of its key).  ``spread_*``
     name the columns hashed to pick a row's bucket; they should identify rows
-    (a line id), so that many copies of one entry still spread out.
+    (a line id), so that many copies of one entry still spread out.  ``measured``
+    holds frames with the same keys whose rows are counted instead, when the sides
+    themselves are costly to compute.
     """
     cond = F.col(left_key) == F.col(right_key)
     if not policy.enabled:
         return left.join(right, cond, how)
     split_right = how == "inner"
     # At most max_hot_keys rows: safe to bring to the driver and broadcast.
-    heavy_df = _heavy_keys(_sampled_counts(left, right, left_key, right_key, policy), policy, split_right)
+    heavy_df = _heavy_keys(_sampled_counts(*(measured or (left, right)), left_key, right_key, policy), policy, split_right)
     hot = heavy_df.collect()
     if not hot:
         return left.join(right, cond, how)
@@ -308,6 +320,56 @@ def sum_cells(terms: DataFrame, value: str = "v") -> DataFrame:
     return terms.groupBy("i", "j").agg(positive_zero(F.sum(value)).alias("v"))
 
 
+def merge_copies(coo: DataFrame) -> DataFrame:
+    """Entries ``(i, j, v)`` with the values of a repeated coordinate added where a product allows it.
+
+    Values of one sign distribute over a product.  Values of different signs, zeros, NaN and
+    infinities stay apart, as they may give NaN with an infinite partner; so do values from
+    ``HUGE`` on, whose sum may leave the range of doubles.
+    """
+    huge = F.abs("v") >= HUGE  # NaN is larger than any number
+    kind = F.when(huge, F.col("v").cast("double")).otherwise(F.signum("v"))
+    merged = coo.groupBy("i", "j", kind.alias("_kind")).agg(F.sum("v").alias("_sum"), F.count("*").cast("int").alias("_n"))
+    finite_huge = (F.abs("_kind") >= HUGE) & (F.abs("_kind") < float("inf"))
+    values = F.when(finite_huge, F.array_repeat(F.col("_kind").cast(merged.schema["_sum"].dataType), F.col("_n")))
+    return merged.select("i", "j", F.explode(values.otherwise(F.array("_sum"))).alias("v"))
+
+
+def deal_terms(terms: DataFrame, a: DataFrame, b: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The ``terms`` of ``A . B``, dealt by their cell ``(i, j)`` to as many tasks as their number needs.
+
+    Without it, the tasks that sum a product grow with it.  Small products are left as they are.  So are
+    those in which a cell may have more terms than one task should take: there a grouped sum had better
+    combine terms before it sends them.  With distinct coordinates, a cell has at most as many terms as its
+    row of A or its column of B has entries; this is estimated from a sample.
+    """
+    number = key_counts(a, b, "j", "i").agg(F.sum(F.col("pairs").cast("double"))).first()[0] or 0
+    if number <= policy.terms_per_task:
+        return terms
+    f = policy.sample_fraction
+    longest = [
+        side.select(axis).sample(fraction=f, seed=policy.seed).groupBy(axis).count().agg(F.max("count")).first()[0] or 0
+        for side, axis in ((a, "i"), (b, "j"))
+    ]
+    if min(longest) > policy.terms_per_task * f:
+        return terms
+    return terms.repartition(min(ceil(number / policy.terms_per_task), MAX_TASKS), "i", "j")
+
+
+def cell_terms(
+    a: DataFrame, b: DataFrame, policy: SkewPolicy = DEFAULT_POLICY, a_merged: bool = False
+) -> DataFrame:
+    """Terms ``(i, j, v)`` whose sums are the cells of ``A . B``, dealt by :func:`deal_terms`.
+
+    Copies of a coordinate are merged before the join (``a_merged``: A has none), so few terms of a
+    cell are left to combine.
+    """
+    left, right = _as_left(a if a_merged else merge_copies(a), None), _as_right(merge_copies(b), None)
+    measured = _as_left(a, None), _as_right(b, None)
+    pairs = skew_join(left, right, "k", "rk", "inner", policy, measured=measured)
+    return deal_terms(pairs.select("i", "j", (F.col("lv") * F.col("rv")).alias("v")), a, b, policy)
+
+
 def multiply(
     a: DataFrame,
     b: DataFrame,
@@ -318,10 +380,10 @@ def multiply(
     """Sparse product ``A . B`` as ``(i, j, v)``.
 
     Duplicate coordinates add, cells that sum to zero stay, entries without a
-    partner give nothing, and no shape is needed.
+    partner give nothing, and no shape is needed.  ``a_id`` and ``b_id`` may name
+    id columns of the operands; they don't change the product.
     """
-    pairs = join_pairs(a, b, a_id, b_id, policy)
-    return sum_cells(pairs.select("i", "j", F.col("term").alias("v")))
+    return sum_cells(cell_terms(a, b, policy))
 
 
 def multiply_chain(
@@ -342,7 +404,7 @@ def multiply_chain(
     """
     work_root(a.sparkSession)
     ab = multiply(a, b, a_id, b_id, policy).checkpoint(eager=True)
-    return multiply(ab, c, None, c_id, policy)
+    return sum_cells(cell_terms(ab, c, policy, a_merged=True))
 
 
 def transpose(a: DataFrame) -> DataFrame:

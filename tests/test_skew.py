@@ -4,7 +4,7 @@ import collections
 
 import pytest
 
-from matweave.operators.products import DEFAULT_POLICY, SkewPolicy, _heavy_keys, _sampled_counts, key_counts, multiply, skew_join
+from matweave.operators.products import DEFAULT_POLICY, SkewPolicy, _heavy_keys, _sampled_counts, cell_terms, key_counts, multiply, skew_join
 
 TINY = SkewPolicy(rows_per_task=40, pairs_per_task=500, max_splits=16)
 
@@ -66,3 +66,36 @@ def test_sampled_detection_still_gives_the_plain_join(spark):
     plain = skew_join(left, right, "k", "rk", "inner", SkewPolicy(enabled=False))
     split = skew_join(left, right, "k", "rk", "inner", sampled, spread_left=["lid"])
     assert _bag(split.select(*plain.columns)) == _bag(plain)
+
+
+def _expected(a, b):
+    cells = collections.defaultdict(float)
+    for i, k, v in a:
+        for rk, j, w in b:
+            if k == rk:
+                cells[i, j] += v * w
+    return cells
+
+
+def test_tasks_of_a_product_follow_its_terms(spark):
+    a = [(i, i * k % 7, float(k - 2)) for i in range(60) for k in range(6)]
+    b = [(k, j, float(j % 5 - 2)) for k in range(7) for j in range(40)]
+    left, right = (spark.createDataFrame(rows, "i long, j long, v double") for rows in (a, b))
+    terms = cell_terms(left, right, SkewPolicy(terms_per_task=400))
+    assert terms.rdd.getNumPartitions() == len(a) * 40 // 400  # more than the session's 8
+    product = multiply(left, right, policy=SkewPolicy(terms_per_task=400))
+    assert {(r.i, r.j): r.v for r in product.collect()} == _expected(a, b)
+
+
+def test_merged_copies_keep_nan_infinities_and_huge_values(spark):
+    inf, nan = float("inf"), float("nan")
+    values = [[1.0, -2.0], [1.0, 1.0], [inf, 3.0], [inf, -inf], [0.0, 5.0], [-0.0], [nan, 1.0], [1e308, 1e308], [1e200, 1e200, 2.0]]
+    partners = [[0.25, -0.5], [inf], [0.0], [1e-10, 1e-10], [-1e-300], [4.0, -4.0]]
+    a = [(i, 0, v) for i, row in enumerate(values) for v in row]
+    b = [(0, j, v) for j, column in enumerate(partners) for v in column]
+    left, right = (spark.createDataFrame(rows, "i long, j long, v double") for rows in (a, b))
+    got = {(r.i, r.j): r.v for r in multiply(left, right).collect()}
+    want = _expected(a, b)
+    assert got.keys() == want.keys()
+    for cell, v in want.items():
+        assert got[cell] == pytest.approx(v, rel=1e-12, abs=1e-280, nan_ok=True), cell
