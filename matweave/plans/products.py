@@ -15,6 +15,7 @@ from matweave.operators.dense import top_per_group
 from matweave.operators.products import (
     DEFAULT_POLICY,
     SkewPolicy,
+    cell_terms,
     distinct_count_sketch,
     join_pairs,
     key_counts,
@@ -253,7 +254,7 @@ def mirrored_trace(g: DataFrame) -> DataFrame:
 def frobenius_norm_of_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frobenius norm of ``M . N`` with its number of cells and nonzero cells."""
     ops = operands(spark, base_dir, "frobenius_norm", ["M", "N"])
-    return product_norm(join_pairs(ops["M"], ops["N"], "line_id", "line_id"))
+    return product_norm(cell_terms(ops["M"], ops["N"]).withColumnRenamed("v", "term"))
 
 
 def product_norm(pairs: DataFrame) -> DataFrame:
