@@ -5,6 +5,7 @@ import collections
 import pytest
 
 from matweave.operators import blocks
+from matweave.operators.graph import cosine_top_k
 from matweave.operators.products import SkewPolicy, multiply
 
 #: Every row is counted, products of over 50 terms take blocks, and rows of over 300 are kept out of them.
@@ -58,3 +59,22 @@ def test_a_row_goes_on_over_slices_and_batches(monkeypatch):
     got = [tuple(r.values()) for out in blocks.sum_block(iter(batches)) for r in out.to_pylist()]
     assert len(got) == len({r[:2] for r in got})
     assert {(i, j): v for i, j, v in got} == _cells(a, b)
+
+
+def test_neighbours_by_a_shared_column_are_ranked_without_moving_pairs(spark):
+    g = [(i, 0, float(i % 7 - 3) or 1.0) for i in range(400)] + [(i, 1 + i % 5, float(i % 3 + 1)) for i in range(0, 400, 2)]
+    frame = spark.createDataFrame(g, "i long, j long, v double")
+    vectors = collections.defaultdict(dict)
+    for i, j, v in g:
+        vectors[i][j] = v
+    norm = {i: sum(v * v for v in row.values()) ** 0.5 for i, row in vectors.items()}
+    found = cosine_top_k(frame, 3, BLOCKS)
+    rows = collections.defaultdict(list)
+    for i, rank, other, cosine in sorted(found.collect()):
+        dot = sum(v * vectors[other].get(j, 0.0) for j, v in vectors[i].items())
+        assert i != other and rank == len(rows[i]) + 1 and cosine == pytest.approx(dot / norm[i] / norm[other])
+        rows[i].append(cosine)
+    for i in range(0, 400, 37):
+        all_cosines = [sum(v * vectors[r].get(j, 0.0) for j, v in vectors[i].items()) / norm[i] / norm[r] for r in vectors if r != i]
+        assert rows[i] == pytest.approx(sorted(all_cosines, reverse=True)[:3])
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().toString()
