@@ -1,7 +1,9 @@
 """Physical plans of the core product: the shape we rely on at scale."""
 
+import pytest
+
 from matweave.operators.products import multiply
-from matweave.sources.tables import matrix_entries
+from matweave.sources.tables import matrix_entries, strict_entries, with_strict_parse
 
 
 def _plan(df) -> str:
@@ -23,3 +25,10 @@ def test_scan_pushes_matrix_filter_and_prunes_columns(spark, small_dir):
     assert "PushedFilters: [IsNotNull(matrix), EqualTo(matrix,M)]" in text or "In(matrix, [M])" in text
     assert "ReadSchema: struct<line_id:bigint,matrix:string,line:string>" in text
     assert "ingested_at" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("parse", [strict_entries, with_strict_parse])
+def test_a_line_is_split_once(spark, parse):
+    lines = spark.createDataFrame([(1, "M", "1,2,3.5"), (2, "M", "x")], "line_id long, matrix string, line string")
+    plan = parse(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
