@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matweave.operators.entries import non_finite
-from matweave.operators.products import DEFAULT_POLICY, HUGE, SkewPolicy, join_pairs, skew_join
+from matweave.operators.products import DEFAULT_POLICY, HUGE, SkewPolicy, deal_terms, join_pairs, skew_join
 
 
 def implied_row_totals(a: DataFrame, b: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -63,8 +63,10 @@ def row_sparsity(a: DataFrame, b: DataFrame, policy: SkewPolicy = DEFAULT_POLICY
         F.bit_or(column).alias("columns"), F.count("*").alias("lines")
     )
     entries = a.groupBy("i", F.col("j").alias("k")).agg(F.count("*").alias("copies"))
-    met = skew_join(entries, words, "k", "rk", policy=policy)
-    united = met.groupBy("i", "word").agg(
+    met = skew_join(entries, words, "k", "rk", policy=policy).withColumnRenamed("word", "j")
+    # Tasks follow the number of words met.
+    met = deal_terms(met, entries.select("i", F.col("k").alias("j")), words.select(F.col("rk").alias("i"), F.col("word").alias("j")), policy)
+    united = met.groupBy("i", "j").agg(
         F.bit_or("columns").alias("columns"), F.sum(F.col("copies") * F.col("lines")).alias("terms")
     )
     cells = F.sum(F.bit_count("columns")).cast("long").alias("cells")

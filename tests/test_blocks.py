@@ -5,6 +5,7 @@ import collections
 import pytest
 
 from matweave.operators import blocks
+from matweave.operators.audit import row_sparsity
 from matweave.operators.graph import cosine_top_k
 from matweave.operators.products import SkewPolicy, multiply
 
@@ -78,3 +79,11 @@ def test_neighbours_by_a_shared_column_are_ranked_without_moving_pairs(spark):
         all_cosines = [sum(v * vectors[r].get(j, 0.0) for j, v in vectors[i].items()) / norm[i] / norm[r] for r in vectors if r != i]
         assert rows[i] == pytest.approx(sorted(all_cosines, reverse=True)[:3])
     assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().toString()
+
+
+def test_tasks_that_unite_columns_follow_their_number(spark):
+    a = spark.range(40).selectExpr("id AS i", "id % 4 AS j", "1D AS v")
+    b = spark.range(4000).selectExpr("id % 4 AS i", "id * 64 AS j", "1D AS v")
+    found = row_sparsity(a, b, BLOCKS)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert {(r.cells, r.terms) for r in found.collect()} == {(1000, 1000)}
