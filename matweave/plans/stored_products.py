@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matweave.functions.parsing import positive_zero
 from matweave.operators.audit import audit_rows, row_sparsity, spoiled_cells
 from matweave.operators.entries import non_finite
-from matweave.operators.products import join_pairs, multiply
+from matweave.operators.products import deal_terms, join_pairs, multiply
 from matweave.plans.entries import consolidate_duplicates
 from matweave.plans.entry_sql import ENTRIES, PRODUCT
 from matweave.plans.ingest import read_entries
@@ -72,7 +72,8 @@ def product_of_files_and_updates(spark: SparkSession, base_dir: str) -> DataFram
     named.groupBy("matrix", "i", "j").agg(F.sum("v").alias("v")).write.parquet(f"{root}/entries")
     entries = spark.read.schema("matrix string, i long, j long, v double").parquet(f"{root}/entries")
     m, n = (entries.where(F.col("matrix") == name).select("i", "j", "v") for name in "MN")
-    cells = join_pairs(m, n).groupBy("i", "j").agg(positive_zero(F.sum("term")).alias("v"), F.count("*").alias("terms"))
+    pairs = deal_terms(join_pairs(m, n).select("i", "j", "term"), m, n)
+    cells = pairs.groupBy("i", "j").agg(positive_zero(F.sum("term")).alias("v"), F.count("*").alias("terms"))
     cells.write.parquet(f"{root}/product")
     return spark.read.schema("i long, j long, v double, terms long").parquet(f"{root}/product")
 
