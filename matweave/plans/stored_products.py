@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from matweave.functions.parsing import positive_zero
 from matweave.operators.audit import audit_rows, row_sparsity, spoiled_cells
 from matweave.operators.entries import non_finite
-from matweave.operators.products import deal_terms, join_pairs, multiply
+from matweave.operators.products import deal_terms, join_pairs, key_counts, multiply
 from matweave.plans.entries import consolidate_duplicates
 from matweave.plans.entry_sql import ENTRIES, PRODUCT
 from matweave.plans.ingest import read_entries
@@ -20,17 +21,27 @@ from matweave.session import fresh_dir
 from matweave.sources.buckets import with_bucket, write_buckets
 from matweave.sources.tables import coordinate_lines, strict_entries
 
-#: Buckets of the partitioned product.
+#: Fewest buckets of the partitioned product, if the caller names no number.
 BUCKETS = 16
+#: Most partial products, on average, whose cells such a bucket holds.
+TERMS_PER_BUCKET = 4_000_000
 
 
-def matmul_text_partitioned_output(spark: SparkSession, base_dir: str, buckets: int = BUCKETS) -> DataFrame:
-    """``M . N`` written in buckets of its row index, with the bucket of each cell.
+def bucket_number(m: DataFrame, n: DataFrame, terms_per_bucket: int = TERMS_PER_BUCKET) -> int:
+    """Buckets for ``M . N``: one task writes and sorts a bucket, so their number follows that of partial products."""
+    terms = key_counts(m, n, "j", "i").agg(F.sum(F.col("pairs").cast("double"))).first()[0] or 0
+    return max(BUCKETS, ceil(terms / terms_per_bucket))
+
+
+def matmul_text_partitioned_output(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
+    """``M . N`` written in ``buckets`` of its row index, with the bucket of each cell; by default, as many as its size needs.
 
     The table stays registered in the session as ``product_<id>``, so later sums and joins by row read it
     without a shuffle.
     """
     ops = operands(spark, base_dir, "partitioned_product", ["M", "N"])
+    if buckets is None:
+        buckets = bucket_number(ops["M"], ops["N"])
     product = multiply(ops["M"], ops["N"], "line_id", "line_id")
     name = f"product_{uuid.uuid4().hex}"
     return with_bucket(write_buckets(product, name, f"{fresh_dir(spark, 'partitioned_product')}/cells", buckets))

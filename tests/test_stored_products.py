@@ -37,6 +37,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_buckets_follow_the_size_of_the_product(spark):
+    m, n = _coo(spark, [(i, 0, 1) for i in range(60)]), _coo(spark, [(0, j, 1) for j in range(10)])
+    assert S.bucket_number(m, n, terms_per_bucket=20) == 30
+    assert S.bucket_number(m, n) == S.bucket_number(m, n.limit(0)) == S.BUCKETS
+
+
 def test_partitioned_product(spark, check_sql, odd_dir):
     found = S.matmul_text_partitioned_output(spark, odd_dir, 4)
     check_sql(found.drop("bucket"), S.MATMUL_TEXT_PARTITIONED_OUTPUT_SQL, odd_dir)
