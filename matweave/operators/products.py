@@ -409,8 +409,9 @@ def multiply(
     b_id: str | None = None,
     policy: SkewPolicy = DEFAULT_POLICY,
     a_merged: bool = False,
+    upper: bool = False,
 ) -> DataFrame:
-    """Sparse product ``A . B`` as ``(i, j, v)``.
+    """Sparse product ``A . B`` as ``(i, j, v)``; with ``upper``, only its cells with ``i <= j``.
 
     Duplicate coordinates add, cells that sum to zero stay, entries without a
     partner give nothing, and no shape is needed.  ``a_id`` and ``b_id`` may name
@@ -420,20 +421,31 @@ def multiply(
     of rows (:mod:`matweave.operators.blocks`), except for rows too long for one task.
     """
     total, long_rows = _terms_by_row(a, b, policy)
+    wanted = "i <= j" if upper else "true"
     if total <= policy.terms_per_task or not _plain_doubles(a, b):
-        return sum_cells(cell_terms(a, b, policy, a_merged))
-    blocks = block_number(total, policy)
+        return sum_cells(cell_terms(a, b, policy, a_merged).where(wanted))
+    blocks = block_number(total / 2 if upper else total, policy)
     left, right = _as_left(a if a_merged else merge_copies(a), None), _as_right(merge_copies(b), None)
     measured = _as_left(a, None), _as_right(b, None)
     spread = left.where(~F.col("i").isin(long_rows)) if long_rows else left
     spread = spread.select(row_block("i", blocks), "*")
-    needed = spread.select("block", "k").distinct()
+    needed = spread.groupBy("block", "k").agg(F.min("i").alias("low")) if upper else spread.select("block", "k").distinct()
     copies = skew_join(needed, right, "k", "rk", policy=policy, measured=measured)
-    cells = block_cells(spread, copies, blocks)
+    if upper:  # no row of the block has a wanted cell before its first index
+        copies = copies.where("j >= low")
+    cells = block_cells(spread, copies, blocks).where(wanted)
     if not long_rows:
         return cells
     pairs = skew_join(left.where(F.col("i").isin(long_rows)), right, "k", "rk", policy=policy, measured=measured)
-    return cells.unionByName(sum_cells(pairs.select("i", "j", (F.col("lv") * F.col("rv")).alias("v"))))
+    return cells.unionByName(sum_cells(pairs.where(wanted).select("i", "j", (F.col("lv") * F.col("rv")).alias("v"))))
+
+
+def column_gram(a: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+    """``Aᵀ . A`` as ``(i, j, v)``.  It is symmetric, so cells off the diagonal are summed once and returned twice."""
+    half = multiply(transpose(a), a, policy=policy, upper=True)
+    cell, mirrored = F.struct("i", "j", "v"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"), "v")
+    both = F.when(F.col("i") < F.col("j"), F.array(cell, mirrored)).otherwise(F.array(cell))
+    return half.select(F.explode(both).alias("c")).select("c.i", "c.j", "c.v")
 
 
 def multiply_chain(

@@ -16,6 +16,7 @@ from matweave.operators.products import (
     DEFAULT_POLICY,
     SkewPolicy,
     cell_terms,
+    column_gram,
     distinct_count_sketch,
     join_pairs,
     key_counts,
@@ -110,9 +111,7 @@ def matrix_cube(spark: SparkSession, base_dir: str) -> DataFrame:
 def gram_of_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column co-occurrence ``Mᵀ . M`` as ``(j1, j2, v)``."""
     m = operands(spark, base_dir, "gram_of_columns", ["M"])["M"]
-    mt = m.select(F.col("j").alias("i"), F.col("i").alias("j"), "v", "line_id")
-    gram = multiply(mt, m, "line_id", "line_id")
-    return gram.select(F.col("i").alias("j1"), F.col("j").alias("j2"), "v")
+    return column_gram(m).select(F.col("i").alias("j1"), F.col("j").alias("j2"), "v")
 
 
 def outer_product(a: DataFrame, b: DataFrame, a_id: str | None = "line_id", b_id: str | None = "line_id") -> DataFrame:
