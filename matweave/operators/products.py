@@ -55,8 +55,9 @@ class SkewPolicy:
     enabled: bool = True
     #: Most terms of a product that one task sums into cells.
     terms_per_task: int = 1_000_000
-    #: Terms of a block of rows in a large product.  A row with more is not kept in one task.
-    terms_per_block: int = 12_000_000
+    #: Most terms of a block of rows in a large product.  A row with more is not kept in one task.
+    #: A block's task holds up to one copied entry for each term.
+    terms_per_block: int = 4_000_000
     #: Expected sampled rows of a key at the heavy threshold; keys are counted
     #: on a sample of fraction ``min(1, sample_hits / rows_per_task)``.
     sample_hits: int = 1000

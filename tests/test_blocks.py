@@ -7,7 +7,7 @@ import pytest
 from matweave.operators import blocks
 from matweave.operators.audit import row_sparsity
 from matweave.operators.graph import cosine_top_k
-from matweave.operators.products import DEFAULT_POLICY, SkewPolicy, column_gram, multiply
+from matweave.operators.products import DEFAULT_POLICY, SkewPolicy, block_number, column_gram, multiply
 
 #: Every row is counted, products of over 50 terms take blocks, and rows of over 300 are kept out of them.
 BLOCKS = SkewPolicy(rows_per_task=1000, terms_per_task=50, terms_per_block=300)
@@ -38,6 +38,11 @@ def test_blocks_give_every_cell(spark):
         assert v == pytest.approx(want[i, j], nan_ok=True) and str(v) != "-0.0", (i, j)
 
 
+def test_blocks_of_larger_products_are_not_larger():
+    for terms in (3e8, 2e9, 1e10):
+        assert terms / block_number(terms, DEFAULT_POLICY) <= 4_000_000
+
+
 def test_gram_of_columns_sums_a_pair_of_columns_once(spark):
     m = [(i, j * (i % 3 + 1) - 4, float((i + j) % 5 - 2)) for i in range(40) for j in range(8)]
     m += [(i, -9, 1.0) for i in range(40)] + [(3, 7, float("inf")), (3, 7, 1.0), (4, 50, float("nan"))]  # -9: a long column
